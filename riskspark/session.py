@@ -71,3 +71,34 @@ def run_folder(spark: SparkSession, job_name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per context).
+
+    Operators that run Python on executors (``mapInPandas``) call this first;
+    it zips the package and registers the archive with ``addPyFile``, which
+    Spark distributes to every executor.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = checkpoint_root(spark)
+    local_root = root.replace("file:", "") if ("://" not in root or root.startswith("file:")) else None
+    folder = tempfile.mkdtemp(prefix="pyfiles-", dir=local_root)
+    archive = os.path.join(folder, "riskspark.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
