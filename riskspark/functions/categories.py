@@ -43,7 +43,7 @@ def plain_number(c: Column) -> Column:
     """A plain decimal number after trimming, else NULL.  ``try_cast`` alone
     would accept forms such as '1d' or 'NaN'."""
     s = strip_text(c)
-    return F.when(s.rlike(PLAIN_NUMBER), F.try_cast(s, "double"))
+    return F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))
 
 
 def binary_flag(c: Column) -> Column:
