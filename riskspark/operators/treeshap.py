@@ -111,36 +111,35 @@ def shap_values(paths: LeafPaths, X: np.ndarray) -> tuple[np.ndarray, float, np.
     return phi * paths.scale, base * paths.scale, output * paths.scale
 
 
-SHAP_SCHEMA = T.StructType([
-    T.StructField("encounter_id", T.LongType()),
+SHAP_FIELDS = [
     T.StructField("base_value", T.DoubleType()),
     T.StructField("model_output", T.DoubleType()),
     T.StructField("shap", T.ArrayType(T.DoubleType())),
     T.StructField("feature_values", T.ArrayType(T.DoubleType())),
-])
+]
 
 
 def shap_arrays(features: DataFrame, ens: Ensemble, feature_names: list[str],
-                key: str = "encounter_id") -> DataFrame:
-    """Per row: base value, model output (probability units for a forest,
-    log-odds for boosting) and the attribution array in feature order."""
+                key="encounter_id") -> DataFrame:
+    """Per row: the key column(s), base value, model output (probability
+    units for a forest, log-odds for boosting), the attribution array and the
+    feature values, both in feature order."""
     ship_package(features.sparkSession)
     paths = compile_ensemble(ens, feature_names)
     names = list(feature_names)
+    keys = [key] if isinstance(key, str) else list(key)
+    schema = T.StructType([features.schema[k] for k in keys] + SHAP_FIELDS)
 
     def run(batches):
         for pdf in batches:
             X = pdf[names].to_numpy(dtype=np.float64)
             phi, base, out = shap_values(paths, X)
-            yield pd.DataFrame({key: pdf[key].astype("int64"),
-                                "base_value": np.full(len(pdf), base),
-                                "model_output": out,
-                                "shap": list(phi),
-                                "feature_values": list(X)})
-
-    schema = SHAP_SCHEMA if key == "encounter_id" else T.StructType(
-        [T.StructField(key, T.LongType())] + SHAP_SCHEMA.fields[1:])
-    return features.select(key, *names).mapInPandas(run, schema)
+            frame = {k: pdf[k] for k in keys}
+            frame.update({"base_value": np.full(len(pdf), base), "model_output": out,
+                          "shap": list(phi), "feature_values": list(X)})
+            yield pd.DataFrame(frame)
+
+    return features.select(*keys, *names).mapInPandas(run, schema)
 
 
 def long_form(arrays: DataFrame, feature_names: list[str], key: str = "encounter_id") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import datetime as dt
 import math
 import os
 
@@ -34,6 +35,11 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if v is pd.NaT:
         return None
+    if isinstance(v, (dt.date, pd.Timestamp, np.datetime64)):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.isoformat()
     return v
 
 
