@@ -83,3 +83,49 @@ def strip_text(c: Column) -> Column:
 def distinct_on(df: DataFrame, keys) -> DataFrame:
     """One row per key; used where rows equal in the key are copies."""
     return df.dropDuplicates(list(keys))
+
+
+def _split(a: Column):
+    c = F.lit(134217729.0) * a
+    hi = c - (c - a)
+    return hi, a - hi
+
+
+def round_exact(c: Column, places: int) -> Column:
+    """Round to ``places`` decimals from the exact binary value, ties to even:
+    the same result as Python's ``round``.
+
+    ``x * 10**places`` is formed without error as ``p + e`` (Dekker's exact
+    product), so a value just below a decimal half rounds down even when its
+    shortest decimal spelling ends in 5.
+    """
+    scale = float(10 ** places)
+    x = F.abs(c.cast("double"))
+    p = x * F.lit(scale)
+    xh, xl = _split(x)
+    sh, sl = _split(F.lit(scale))
+    e = xl * sl - (((p - xh * sh) - xl * sh) - xh * sl)
+    q = F.floor(p)
+    r = p - q
+    up = (r > 0.5) | ((r == 0.5) & ((e > 0) | ((e == 0) & (F.pmod(q, F.lit(2)) == 1))))
+    k = q + F.when(up, F.lit(1)).otherwise(F.lit(0))
+    return F.when(c.isNull() | F.isnan(c), c).otherwise(F.signum(c) * (k / F.lit(scale)))
+
+
+def round_exact_sql(expr: str, places: int) -> str:
+    """The same rounding spelled in SQL, for statements that check it."""
+    s = float(10 ** places)
+    x = f"abs(({expr})::DOUBLE)"
+    p = f"({x} * {s})"
+
+    def split(a):
+        c = f"(134217729.0 * {a})"
+        hi = f"({c} - ({c} - {a}))"
+        return hi, f"({a} - {hi})"
+    xh, xl = split(x)
+    sh, sl = split(str(s))
+    e = f"({xl} * {sl} - ((({p} - {xh} * {sh}) - {xl} * {sh}) - {xh} * {sl}))"
+    q = f"floor({p})"
+    r = f"({p} - {q})"
+    up = f"({r} > 0.5 OR ({r} = 0.5 AND ({e} > 0 OR ({e} = 0 AND {q} % 2 = 1))))"
+    return f"(sign({expr}) * (({q} + CASE WHEN {up} THEN 1 ELSE 0 END) / {s}))"

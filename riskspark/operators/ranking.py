@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskspark.functions.core import round_exact
 from riskspark.operators.evaluation import P, classification_metrics
 from riskspark.operators.ordering import global_row_number
 
@@ -18,9 +19,9 @@ def leaderboard(pred: DataFrame, threshold: float = 0.5, slices=()) -> DataFrame
     AUC, sensitivity, specificity, F1 and the balanced summary score."""
     by = ["model_key", "split", *slices]
     m = classification_metrics(pred, by, threshold)
-    rounded = m.select(*by, *[F.round(F.col(c), 4).alias(c) for c in SUMMARY_WEIGHTS])
+    rounded = m.select(*by, *[round_exact(F.col(c), 4).alias(c) for c in SUMMARY_WEIGHTS])
     score = sum(F.coalesce(F.col(c), F.lit(0.0)) * w for c, w in SUMMARY_WEIGHTS.items())
-    rounded = rounded.withColumn("balanced_summary_score", F.round(score, 4))
+    rounded = rounded.withColumn("balanced_summary_score", round_exact(score, 4))
     order = [F.col(c).desc() for c in (*SUMMARY_WEIGHTS, "balanced_summary_score")]
     w = Window.partitionBy("split", *slices).orderBy(*order, F.col("model_key").asc())
     return rounded.withColumn("rank_within_split", F.row_number().over(w).cast("int"))

@@ -88,9 +88,14 @@ def load_ensembles(model_trees: DataFrame) -> dict[str, Ensemble]:
 
 
 def _tree_expr(tree: Tree, node: int = 0) -> Column:
+    """Nested CASE expression of one tree.  A split without a feature or
+    threshold compares as unknown, so every row goes right; a leaf without a
+    value counts as 0."""
     feat, thr, left, right, leaf, _ = tree.nodes[node]
     if left < 0:
-        return F.lit(float(leaf))
+        return F.lit(float(leaf) if leaf is not None else 0.0)
+    if feat is None or thr is None:
+        return _tree_expr(tree, right)
     return F.when(F.col(feat) <= F.lit(float(thr)), _tree_expr(tree, left)).otherwise(_tree_expr(tree, right))
 
 

@@ -60,11 +60,15 @@ def compile_ensemble(ens: Ensemble, feature_names: list[str]) -> LeafPaths:
                 for f, _t, _l, ratio in path:
                     z[f] = z.get(f, 1.0) * ratio
                 feats = sorted(z)
-                values.append(float(leaf))
+                values.append(float(leaf) if leaf is not None else 0.0)
                 features.append(np.array(feats, dtype=np.int64))
                 zero.append(np.array([z[f] for f in feats], dtype=np.float64))
                 conditions.append([(f, t, gl) for f, t, gl, _r in path])
                 continue
+            if feat is None or thr is None:
+                # never true, so every row goes right: not a split on any feature
+                stack.append((right, path))
+                continue
             f = pos[feat]
             for child, goes_left in ((left, True), (right, False)):
                 ratio = tree.nodes[child][5] / cover if cover > 0 else 0.0

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskspark.functions.core import round_exact_sql
 from riskspark.operators import evaluation as ev
 from riskspark.operators import ranking as rk
 from riskspark.session import run_folder
@@ -340,11 +341,15 @@ SELECT split, selected_threshold, round(t, 4) AS grid_threshold, strategy, net_b
 FROM pts JOIN sel USING (gi)
 """
 
+def _r(expr):
+    return round_exact_sql(expr, 4)
+
+
 _BOARD = f"""
 WITH m AS ({CLASSIFICATION_METRICS_SQL}),
-r AS (SELECT model_key, split, round(auc, 4) AS auc, round(sensitivity, 4) AS sensitivity,
-        round(specificity, 4) AS specificity, round(f1, 4) AS f1 FROM m),
-b AS (SELECT *, round(0.5 * auc + 0.2 * sensitivity + 0.2 * specificity + 0.1 * f1, 4)
+r AS (SELECT model_key, split, {_r('auc')} AS auc, {_r('sensitivity')} AS sensitivity,
+        {_r('specificity')} AS specificity, {_r('f1')} AS f1 FROM m),
+b AS (SELECT *, {_r('0.5 * auc + 0.2 * sensitivity + 0.2 * specificity + 0.1 * f1')}
         AS balanced_summary_score FROM r),
 board AS (SELECT *, row_number() OVER (PARTITION BY split ORDER BY auc DESC, sensitivity DESC,
              specificity DESC, f1 DESC, balanced_summary_score DESC, model_key ASC)::INTEGER

@@ -327,13 +327,14 @@ walk AS (
     CASE WHEN f.x <= n.threshold THEN n.left_child ELSE n.right_child END
   FROM walk w
   JOIN model_trees n ON n.model_key = w.model_key AND n.tree_id = w.tree_id AND n.node_id = w.node_id
-  JOIN fx f ON f.encounter_id = w.encounter_id AND f.feature_name = n.feature_name
+  LEFT JOIN fx f ON f.encounter_id = w.encounter_id AND f.feature_name = n.feature_name
   WHERE n.left_child >= 0),
 leaves AS (SELECT w.encounter_id, w.model_key, n.leaf_value FROM walk w
   JOIN model_trees n ON n.model_key = w.model_key AND n.tree_id = w.tree_id AND n.node_id = w.node_id
   WHERE n.left_child < 0),
 p AS (SELECT encounter_id, model_key,
-  CASE WHEN model_key = 'random_forest' THEN avg(leaf_value) ELSE 1 / (1 + exp(-sum(leaf_value))) END
+  CASE WHEN model_key = 'random_forest' THEN sum(coalesce(leaf_value, 0)) / count(*)
+       ELSE 1 / (1 + exp(-sum(coalesce(leaf_value, 0)))) END
     AS predicted_probability FROM leaves GROUP BY encounter_id, model_key)
 SELECT encounter_id, model_key, predicted_probability, (predicted_probability >= 0.5)::INTEGER AS predicted_label
 FROM p

@@ -21,9 +21,9 @@ def data_root() -> str:
 def spark():
     session = build_session("local[8]", app_name="riskspark-tests", shuffle_partitions=8,
                             extra_conf={"spark.driver.memory": "8g"})
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="riskspark-tests-"))
-    session.conf.set("spark.checkpoint.dir", session.sparkContext.getCheckpointDir())
+    sc = session.sparkContext
+    if not sc.getCheckpointDir() and not sc.getConf().get("spark.checkpoint.dir", None):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="riskspark-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
