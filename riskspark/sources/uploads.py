@@ -74,14 +74,14 @@ def parse_uploads(files: DataFrame) -> DataFrame:
     decoded = decode_uploads(files)
     lines = F.filter(F.split(F.col("text"), "\r?\n"), lambda s: s != "")
     per_file = decoded.select("file_id", lines.alias("_lines")).select(
-        "file_id", canonical_header(_fields(F.element_at("_lines", 1))).alias("_header"),
+        "file_id", canonical_header(_fields(F.try_element_at("_lines", F.lit(1)))).alias("_header"),
         F.slice("_lines", 2, 1_000_000_000).alias("_data"))
     exploded = per_file.select("file_id", "_header", F.posexplode("_data").alias("_pos", "_line"))
     n = shuffle_partitions(files.sparkSession)
     exploded = exploded.repartition(n, "file_id", "_pos")
     split = exploded.select("file_id", "_header", "_pos", _fields(F.col("_line")).alias("_f"))
     # one value per header column: missing trailing fields are NULL, extra fields are dropped
-    values = F.transform(F.sequence(F.lit(1), F.size("_header")), lambda i: F.element_at(F.col("_f"), i))
+    values = F.transform(F.sequence(F.lit(1), F.size("_header")), lambda i: F.try_element_at(F.col("_f"), i))
     cleaned = F.transform(values, lambda v: F.when((v == "") | v.isin(*MISSING_TOKENS), F.lit(None)).otherwise(v))
     return split.select("file_id", (F.col("_pos") + 1).cast("int").alias("line_number"),
                         F.map_from_arrays("_header", cleaned).alias("cells"))
