@@ -155,3 +155,25 @@ def test_logistic_training_matches_newton_solution(spark, sf_small):
     Xa = np.c_[np.ones(len(feats)), feats[names].to_numpy()]
     ref = dict(zip(feats.encounter_id, 1 / (1 + np.exp(-Xa @ beta))))
     assert max(abs(preds[k] - ref[k]) for k in ref) < 1e-4
+
+
+def test_network_gradients_and_size():
+    from riskspark.operators import network as nn
+    assert nn.parameter_count(26, nn.NetworkConfig()) == 14273
+    cfg = nn.NetworkConfig(hidden=(5, 4), dropout=0.0, activation="gelu")
+    state = nn.init_state(3, cfg)
+    rng = np.random.default_rng(0)
+    X, y = rng.normal(size=(7, 3)), (rng.random(7) > 0.5).astype(float)
+    logit, cache = nn.forward(state, X, cfg, True, rng)
+    grads = nn.backward(state, cache, logit, y, cfg)
+
+    def loss(s):
+        out, _ = nn.forward(s, X, cfg, True, rng)
+        return nn.bce_with_logits(out, y).mean()
+    for key in ("W0", "b0", "g0", "h1", "W2"):
+        for idx in np.ndindex(state[key].shape):
+            up = {k: v.copy() for k, v in state.items()}
+            down = {k: v.copy() for k, v in state.items()}
+            up[key][idx] += 1e-6
+            down[key][idx] -= 1e-6
+            assert (loss(up) - loss(down)) / 2e-6 == pytest.approx(grads[key][idx], abs=1e-7)
