@@ -134,6 +134,18 @@ def top_risk_candidates(spark: SparkSession, data_dir: str, top_n: int = 5,
     return top.select("model_key", "split", "risk_rank", "row_id", ev.P, "true_label")
 
 
+def calibration_by_risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, split and serving risk band (low below 0.2, medium below
+    0.5, else high): rows, mean predicted probability and observed event rate,
+    to check that a band means the same risk whichever model assigned it."""
+    from riskspark.operators.scoring import risk_band
+    pred = stored_predictions(spark, data_dir)
+    banded = pred.withColumn("risk_band", risk_band(F.col(ev.P)))
+    return banded.groupBy("model_key", "split", "risk_band").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg(ev.P).alias("mean_predicted_probability"),
+        F.avg(F.col(ev.Y).cast("double")).alias("observed_event_rate"))
+
+
 # ------------------------------------------------------------------ SQL statements
 
 _DEDUP = "p AS (SELECT DISTINCT * FROM predictions)"
@@ -376,3 +388,13 @@ r AS (SELECT *, row_number() OVER (PARTITION BY model_key, split
 SELECT model_key, split, risk_rank, row_id, predicted_probability, true_label
 FROM r WHERE risk_rank <= 5
 """
+
+CALIBRATION_BY_RISK_BAND_SQL = f"""
+WITH {_DEDUP}
+SELECT model_key, split,
+  CASE WHEN predicted_probability < 0.2 THEN 'low' WHEN predicted_probability < 0.5 THEN 'medium'
+       ELSE 'high' END AS risk_band,
+  count(*) AS n_rows, avg(predicted_probability) AS mean_predicted_probability,
+  avg(true_label::DOUBLE) AS observed_event_rate
+FROM p GROUP BY ALL
+"""
