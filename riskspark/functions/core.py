@@ -129,3 +129,18 @@ def round_exact_sql(expr: str, places: int) -> str:
     r = f"({p} - {q})"
     up = f"({r} > 0.5 OR ({r} = 0.5 AND ({e} > 0 OR ({e} = 0 AND {q} % 2 = 1))))"
     return f"(sign({expr}) * (({q} + CASE WHEN {up} THEN 1 ELSE 0 END) / {s}))"
+
+
+def safe_divide(num: Column, den: Column) -> tuple[Column, Column]:
+    """Quotient and error code: a zero or missing denominator gives 0 and code 1."""
+    bad = den.isNull() | (den == 0)
+    return (F.when(bad, F.lit(0.0)).otherwise(num.cast("double") / den.cast("double")),
+            F.when(bad, F.lit(1)).otherwise(F.lit(0)))
+
+
+def array_mean(values: Column) -> Column:
+    """Mean of an array column; 0 for a NULL or empty array."""
+    total = F.aggregate(F.coalesce(values, F.array().cast("array<double>")), F.lit(0.0),
+                        lambda acc, x: acc + x.cast("double"))
+    n = F.size(F.coalesce(values, F.array().cast("array<double>")))
+    return F.when(n == 0, F.lit(0.0)).otherwise(total / n)

@@ -67,3 +67,11 @@ def add_features(df: DataFrame, specs: list[FeatureSpec], keep=None) -> DataFram
 def feature_array(specs: list[FeatureSpec]) -> Column:
     """The processed features of a row as one array in model order."""
     return F.array(*[F.col(s.name) for s in specs])
+
+
+def conform(df: DataFrame, columns, fill=None, dtype: str = "double") -> DataFrame:
+    """Project onto an ordered column list: extra columns are dropped and
+    absent ones are added with ``fill`` (NULL by default, 0.0 for model
+    features)."""
+    present = set(df.columns)
+    return df.select(*[F.col(c) if c in present else F.lit(fill).cast(dtype).alias(c) for c in columns])

@@ -64,3 +64,13 @@ def top_risk_candidates(pred: DataFrame, top_n: int = 5, risk_threshold: float |
     w = Window.partitionBy(*by).orderBy(F.col(P).desc(), F.col(key).asc())
     return (rows.withColumn("risk_rank", F.row_number().over(w).cast("int"))
             .where(F.col("risk_rank") <= top_n))
+
+
+def model_comparison(metric_tables: dict) -> DataFrame:
+    """Stack per-model metric tables (model key -> frame with ``split`` and
+    ``auc``), padding absent columns, ordered by split then AUC."""
+    out = None
+    for key, frame in metric_tables.items():
+        tagged = frame.withColumn("model_group", F.lit(key))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out.orderBy("split", F.col("auc").desc(), "model_group")
