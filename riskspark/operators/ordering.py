@@ -10,11 +10,10 @@ gives exact order statistics without holding a column in one buffer.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskspark.session import shuffle_partitions
+from riskspark.session import checkpoint_root, shuffle_partitions
 
 _PART = "_range_part"
 
@@ -35,12 +34,13 @@ def running_totals(df: DataFrame, group_cols, order, value_cols, prefix: str = "
     order_cols = _sort_cols(order)
     n = num_partitions or shuffle_partitions(df.sparkSession)
     # Both the per-partition totals and the local running sums must see the
-    # same range partitions.  Persisting pins them to one shuffle: a lost
-    # block is recomputed from that same shuffle, so the partition ids stay
-    # consistent even when executors are lost.
+    # same range partitions.  A reliable checkpoint in the shared checkpoint
+    # folder pins them: both branches read the stored partitions, a lost
+    # executor loses nothing, and no cache is left behind.
+    checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order_cols)
               .withColumn(_PART, F.spark_partition_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+              .checkpoint(eager=True))
     local_w = (Window.partitionBy(_PART, *group_cols).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.select("*", *[F.sum(v).over(local_w).alias(f"_loc_{v}") for v in value_cols])
