@@ -195,7 +195,7 @@ m AS (SELECT *, CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp)::DOUBLE END AS
                 CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn)::DOUBLE END AS rec
       FROM c),
 a AS ({ROC_AUC_SQL})
-SELECT m.model_key, m.split, 0.5 AS threshold, a.auc,
+SELECT m.model_key, m.split, 0.5::DOUBLE AS threshold, a.auc,
   (tp + tn) / n_samples::DOUBLE AS accuracy, rec AS sensitivity,
   CASE WHEN tn + fp = 0 THEN 0 ELSE tn / (tn + fp)::DOUBLE END AS specificity,
   prec AS precision, rec AS recall,

@@ -247,7 +247,7 @@ SELECT s.encounter_id, s.split, s.poor_outcome,
   {', '.join(f"(coalesce({_nn('s.' + c)}, p.{c}_med) - p.{c}_mu) / p.{c}_sd AS num__{c}"
              for c in clinical.NUMERIC_FEATURES)},
   {', '.join(f"CASE WHEN coalesce({_canon('s.' + c, clinical.CATEGORY_VOCABULARIES[c])}, "
-             f"(SELECT fill FROM mode WHERE source_column = '{c}')) = '{v}' THEN 1.0 ELSE 0.0 END AS cat__{c}_{v}"
+             f"(SELECT fill FROM mode WHERE source_column = '{c}')) = '{v}' THEN 1.0 ELSE 0.0 END::DOUBLE AS cat__{c}_{v}"
              for c in clinical.CATEGORICAL_FEATURES for v in sorted(clinical.CATEGORY_VOCABULARIES[c]))}
 FROM s CROSS JOIN p
 """
