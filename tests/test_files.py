@@ -65,3 +65,18 @@ def test_safe_arithmetic_and_conform(spark):
     m = model_comparison({"x": spark.createDataFrame([("test", 0.7)], "split string, auc double"),
                           "y": spark.createDataFrame([("test", 0.8, 3)], "split string, auc double, n long")})
     assert [r.model_group for r in m.collect()] == ["y", "x"]
+
+
+def test_preprocessor_estimator_round_trip(spark):
+    from riskspark.operators.pipeline import ClinicalPreprocessor, ClinicalPreprocessorModel
+    rows = [(1.0, "male"), (2.0, " F "), (3.0, None), (4.0, "male"), (None, "女")]
+    df = spark.createDataFrame(rows, "age double, sex string")
+    model = ClinicalPreprocessor(numericCols=["age"], categoricalCols=["sex"]).fit(df)
+    folder = tempfile.mkdtemp(prefix="prep-")
+    model.write().overwrite().save(folder)
+    again = ClinicalPreprocessorModel.load(folder)
+    a = [tuple(r) for r in model.transform(df).select("num__age", "cat__sex_female", "cat__sex_male").collect()]
+    b = [tuple(r) for r in again.transform(df).select("num__age", "cat__sex_female", "cat__sex_male").collect()]
+    assert a == b
+    # male and female tie 2-2, so the missing sex is filled with the smaller value, female
+    assert a[4][0] == pytest.approx(0.0) and a[2][1:] == (1.0, 0.0)
