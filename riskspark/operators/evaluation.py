@@ -256,9 +256,11 @@ def calibration_metrics(pred: DataFrame, by=BY, n_bins: int = 10) -> DataFrame:
 
 # ---------------------------------------------------------------- decision curves
 
-def _grid_frame(spark) -> DataFrame:
-    return spark.createDataFrame([(i, t) for i, t in enumerate(DECISION_GRID)],
-                                 "_grid_index int, _t double")
+def _with_grid(df: DataFrame) -> DataFrame:
+    """Repeat each row once per decision threshold (``_grid_index``, ``_t``);
+    the inputs here are per-group totals, so the output is groups x grid."""
+    grid = F.array(*[F.lit(t) for t in DECISION_GRID])
+    return df.select("*", F.posexplode(grid).alias("_grid_index", "_t"))
 
 
 def grid_cell(p: Column) -> Column:
@@ -275,16 +277,14 @@ def grid_cell(p: Column) -> Column:
 
 
 def _model_points(pred: DataFrame, by) -> DataFrame:
-    spark = pred.sparkSession
     cells = pred.groupBy(*by, grid_cell(F.col(P)).alias("_cell")).agg(
         F.sum(F.col(Y).cast("bigint")).alias("_pos"),
         F.sum((1 - F.col(Y)).cast("bigint")).alias("_neg"))
     totals = cells.groupBy(*by).agg(F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"))
-    grid = F.broadcast(_grid_frame(spark))
     # rows scoring >= grid[j] are the rows whose cell index exceeds j
-    above = (cells.join(grid, F.col("_cell") > F.col("_grid_index"), "inner")
+    above = (_with_grid(cells).where(F.col("_cell") > F.col("_grid_index"))
              .groupBy(*by, "_grid_index").agg(F.sum("_pos").alias("tp"), F.sum("_neg").alias("fp")))
-    full = totals.crossJoin(grid).join(above, on=[*by, "_grid_index"], how="left")
+    full = _with_grid(totals).join(above, on=[*by, "_grid_index"], how="left")
     tp = F.coalesce(F.col("tp"), F.lit(0)).cast("bigint")
     fp = F.coalesce(F.col("fp"), F.lit(0)).cast("bigint")
     n = (F.col("_P") + F.col("_N")).cast("bigint")
@@ -301,16 +301,14 @@ def _model_points(pred: DataFrame, by) -> DataFrame:
 def _baseline_points(pred: DataFrame) -> DataFrame:
     """Treat-all and treat-none per split, from the labels of the first model
     (in ascending key order) of each split."""
-    spark = pred.sparkSession
     first = pred.groupBy("split").agg(F.min("model_key").alias("model_key"))
     labels = pred.join(F.broadcast(first), on=["split", "model_key"], how="left_semi")
     counts = labels.groupBy("split").agg(F.count(F.lit(1)).alias("n"),
                                          F.sum(F.col(Y).cast("bigint")).alias("_P"))
-    grid = F.broadcast(_grid_frame(spark))
     t = F.col("_t")
     prevalence = F.col("_P") / F.col("n")
     all_nb = prevalence - (1 - prevalence) * (t / (1 - t))
-    base = counts.crossJoin(grid)
+    base = _with_grid(counts)
     treat_all = base.select(
         F.lit("treat_all").alias("strategy"), "split", "_grid_index", "_t",
         all_nb.alias("net_benefit"),

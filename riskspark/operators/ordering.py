@@ -83,7 +83,6 @@ def exact_quantiles(long_df: DataFrame, group_cols, value_col: str, probs) -> Da
     wanted ranks, groups x quantiles x 2 rows, is broadcast.
     """
     group_cols = list(group_cols)
-    spark = long_df.sparkSession
     hist = (long_df.select(*group_cols, F.col(value_col).cast("double").alias("_v"))
             .groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_cnt")))
     groups = hist.select(*group_cols).distinct()
@@ -92,8 +91,8 @@ def exact_quantiles(long_df: DataFrame, group_cols, value_col: str, probs) -> Da
     # each distinct value occupies the 0-based ranks [_lo, _c_cnt)
     cum = cum.withColumn("_lo", F.col("_c_cnt") - F.col("_cnt"))
     sizes = present.groupBy(*group_cols).agg(F.sum("_cnt").alias("_n"))
-    qs = spark.createDataFrame([(float(q),) for q in probs], "quantile double")
-    targets = (sizes.crossJoin(F.broadcast(qs))
+    qs = F.explode(F.array(*[F.lit(float(q)) for q in probs])).alias("quantile")
+    targets = (sizes.select("*", qs)
                .withColumn("_pos", F.col("quantile") * (F.col("_n") - 1))
                .withColumn("_i0", F.floor("_pos").cast("bigint"))
                .withColumn("_i1", F.ceil("_pos").cast("bigint"))
@@ -115,6 +114,6 @@ def exact_quantiles(long_df: DataFrame, group_cols, value_col: str, probs) -> Da
            .join(hi, on=[*group_cols, "quantile"], how="inner")
            .select(*group_cols, "quantile",
                    (F.col("_v0") + (F.col("_v1") - F.col("_v0")) * F.col("_frac")).alias("value")))
-    empty = (groups.join(sizes, on=group_cols, how="left_anti").crossJoin(F.broadcast(qs))
-             .select(*group_cols, "quantile", F.lit(None).cast("double").alias("value")))
+    empty = (groups.join(sizes, on=group_cols, how="left_anti")
+             .select(*group_cols, qs, F.lit(None).cast("double").alias("value")))
     return out.unionByName(empty)

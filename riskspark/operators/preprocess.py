@@ -94,13 +94,15 @@ def class_weights(train: DataFrame, label: str = clinical.TARGET) -> DataFrame:
     """Balanced weight n / (2 n_class) per class and the positive-class weight."""
     counts = train.groupBy(F.col(label).cast("int").alias("class_label")).agg(
         F.count(F.lit(1)).alias("n_class"))
-    totals = counts.agg(F.sum("n_class").alias("_n"),
-                        F.sum(F.when(F.col("class_label") == 1, F.col("n_class"))).alias("_pos"),
-                        F.sum(F.when(F.col("class_label") == 0, F.col("n_class"))).alias("_neg"))
-    pos_weight = F.when(F.coalesce(F.col("_pos"), F.lit(0)) == 0, F.lit(1.0)) \
-        .otherwise(F.coalesce(F.col("_neg"), F.lit(0)) / F.col("_pos"))
-    return counts.crossJoin(totals).select(
-        "class_label", "n_class", (F.col("_n") / (2.0 * F.col("n_class"))).alias("weight"),
+    # one struct of the class totals, evaluated once as a scalar subquery
+    totals = counts.select(F.struct(
+        F.sum("n_class").alias("n"),
+        F.sum(F.when(F.col("class_label") == 1, F.col("n_class"))).alias("pos"),
+        F.sum(F.when(F.col("class_label") == 0, F.col("n_class"))).alias("neg"))).scalar()
+    pos_weight = F.when(F.coalesce(totals["pos"], F.lit(0)) == 0, F.lit(1.0)) \
+        .otherwise(F.coalesce(totals["neg"], F.lit(0)) / totals["pos"])
+    return counts.select(
+        "class_label", "n_class", (totals["n"] / (2.0 * F.col("n_class"))).alias("weight"),
         pos_weight.alias("pos_weight"))
 
 

@@ -111,14 +111,14 @@ def categorical_summary(df: DataFrame, columns=None, exclude=()) -> DataFrame:
     """Frequency and share (of all rows) of each category, missing as MISSING."""
     columns = [c for c in (columns if columns is not None else categorical_columns(df))
                if c not in set(exclude)]
-    total = df.agg(F.count(F.lit(1)).alias("_n"))
+    total = df.agg(F.count(F.lit(1))).scalar()
     long = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("variable_name"),
                  F.when(is_missing(df, c), F.lit("MISSING")).otherwise(F.col(c).cast("string"))
                  .alias("category")) for c in columns])))
     counts = long.groupBy("variable_name", "category").agg(F.count(F.lit(1)).alias("count"))
-    return counts.crossJoin(total).select(
-        "variable_name", "category", "count", (F.col("count") / F.col("_n")).alias("proportion"))
+    return counts.select(
+        "variable_name", "category", "count", (F.col("count") / total).alias("proportion"))
 
 
 def outcome_summary(df: DataFrame, target: str = clinical.TARGET) -> DataFrame:
@@ -127,11 +127,11 @@ def outcome_summary(df: DataFrame, target: str = clinical.TARGET) -> DataFrame:
     schema = "target_column string, status string, class_label int, count bigint, proportion double"
     if target not in df.columns:
         return spark.createDataFrame([(target, "missing_target_column", None, None, None)], schema)
-    total = df.agg(F.count(F.lit(1)).alias("_n"))
+    total = df.agg(F.count(F.lit(1))).scalar()
     counts = df.groupBy(F.col(target).cast("int").alias("class_label")).agg(F.count(F.lit(1)).alias("count"))
-    return counts.crossJoin(total).select(
+    return counts.select(
         F.lit(target).alias("target_column"), F.lit("ok").alias("status"), "class_label", "count",
-        (F.col("count") / F.col("_n")).alias("proportion"))
+        (F.col("count") / total).alias("proportion"))
 
 
 def missing_alerts(summary: DataFrame, threshold: float = clinical.HIGH_MISSING_RATE) -> DataFrame:
@@ -149,7 +149,7 @@ def _outcome_facts(df: DataFrame, target: str) -> DataFrame:
     per_class = df.where(F.col(target).isNotNull()).groupBy(y.alias("_y")).agg(F.count(F.lit(1)).alias("_k"))
     stats = per_class.agg(F.count(F.lit(1)).alias("_classes"), F.min("_k").alias("_min"),
                           F.sum("_k").alias("_labelled"))
-    return df.agg(F.count(F.lit(1)).alias("_n")).crossJoin(stats)
+    return stats.select(df.agg(F.count(F.lit(1))).scalar().alias("_n"), "*")
 
 
 def outcome_alerts(df: DataFrame, target: str = clinical.TARGET,
@@ -230,8 +230,7 @@ def quality_alerts(df: DataFrame, target: str = clinical.TARGET,
     none_row = spark.createDataFrame([("none", "INFO", None, "no data-quality problem found")],
                                      "alert_type string, alert_level string, variable_name string, message string")
     # the INFO row survives only when nothing fired
-    flag = fired.agg(F.count(F.lit(1)).alias("_k"))
-    info = none_row.crossJoin(flag).where(F.col("_k") == 0).drop("_k")
+    info = none_row.where(~fired.exists())
     return fired.unionByName(info)
 
 

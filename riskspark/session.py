@@ -76,29 +76,43 @@ def shuffle_partitions(spark: SparkSession) -> int:
 _SHIPPED: set = set()
 
 
+def write_shared_file(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write bytes to ``path`` through Hadoop's FileSystem, so the file lands on
+    whatever storage the path names (HDFS, object store or a local folder)."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per context).
 
     Operators that run Python on executors (``mapInPandas``) call this first;
-    it zips the package and registers the archive with ``addPyFile``, which
-    Spark distributes to every executor.
+    it zips the package in memory, writes the archive under the shared
+    checkpoint folder and registers it with ``addPyFile``, which Spark
+    distributes to every executor.
     """
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
+    import io
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    root = checkpoint_root(spark)
-    local_root = root.replace("file:", "") if ("://" not in root or root.startswith("file:")) else None
-    folder = tempfile.mkdtemp(prefix="pyfiles-", dir=local_root)
-    archive = os.path.join(folder, "riskspark.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _dirs, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    archive = f"{run_folder(spark, 'pyfiles')}/riskspark.zip"
+    write_shared_file(spark, archive, buffer.getvalue())
     sc.addPyFile(archive)
     _SHIPPED.add(key)

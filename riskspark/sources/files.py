@@ -39,7 +39,7 @@ def read_csv_mixed_encoding(spark: SparkSession, path: str) -> DataFrame:
     files are read as binary, classified and decoded per file; returns one
     row per file with ``path``, ``encoding`` and ``text`` for parsing."""
     files = spark.read.format("binaryFile").load(path).select(
-        F.col("path"), F.col("content"), F.monotonically_increasing_id().alias("file_id"))
+        F.col("path"), F.col("content"), F.xxhash64("path").alias("file_id"))
     return decode_uploads(files).select("path", "encoding", "text")
 
 

@@ -73,9 +73,10 @@ def run_request_stream(spark: SparkSession, data_dir: str, folder: str):
 
 def band_counts_state(spark: SparkSession, folder: str) -> DataFrame:
     state = latest_state(spark, f"{folder}/band_counts", ["model_key", "risk_level"], ["n_records"])
-    models = state.select("model_key").distinct()
-    bands = spark.createDataFrame([(b,) for b in BANDS], "risk_level string")
-    return (models.crossJoin(F.broadcast(bands)).join(state, on=["model_key", "risk_level"], how="left")
+    # every model gets a row for each of the fixed risk bands, zero when unseen
+    models = state.select("model_key").distinct().select(
+        "model_key", F.explode(F.array(*[F.lit(b) for b in BANDS])).alias("risk_level"))
+    return (models.join(state, on=["model_key", "risk_level"], how="left")
             .select("model_key", "risk_level", F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records")))
 
 

@@ -177,3 +177,40 @@ def test_network_gradients_and_size():
             up[key][idx] += 1e-6
             down[key][idx] -= 1e-6
             assert (loss(up) - loss(down)) / 2e-6 == pytest.approx(grads[key][idx], abs=1e-7)
+
+
+def test_encounters_without_prediction_match_brute_force(spark, odd_dir):
+    folder = run_folder(spark, "test-attach")
+    store_jobs.attach_cohort_labels(spark, odd_dir, out_dir=folder).count()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{folder}/encounters_without_prediction").collect())
+    pred = spark.read.parquet(os.path.join(odd_dir, "predictions.parquet")).select("model_key", "row_id").collect()
+    cohort = spark.read.parquet(os.path.join(odd_dir, "cohort.parquet")).select("encounter_id").collect()
+    scored = {(r.model_key, r.row_id) for r in pred}
+    models = {m for m, _ in scored}
+    encounters = {r.encounter_id for r in cohort}
+    expected = sorted((m, e) for m in models for e in encounters if (m, e) not in scored)
+    assert got == expected
+
+
+def test_cascade_delete_counts_match_brute_force(spark, odd_dir):
+    patients = spark.read.parquet(os.path.join(odd_dir, "patients.parquet"))
+    # delete every third patient id in sorted order, plus an id that does not exist
+    all_ids = sorted({r.patient_id for r in patients.select("patient_id").collect() if r.patient_id is not None})
+    wanted = set(all_ids[::3])
+    ids = spark.createDataFrame([(i,) for i in [*wanted, -7]], "patient_id long")
+    got = {r.table_name: (r.surviving_rows, r.deleted_rows)
+           for r in store_jobs.cascade_delete_patients(spark, odd_dir, ids,
+                                                       out_dir=run_folder(spark, "test-cascade")).collect()}
+    p_rows = patients.collect()
+    c_rows = spark.read.parquet(os.path.join(odd_dir, "cohort.parquet")).collect()
+    l_rows = spark.read.parquet(os.path.join(odd_dir, "prediction_log.parquet")).collect()
+    # NULL keys never match, so they never cascade
+    gone_codes = {r.study_patient_code for r in p_rows if r.patient_id in wanted} - {None}
+    gone_enc = {r.encounter_id for r in c_rows if r.study_patient_code in gone_codes} - {None}
+    kept_p = sum(r.patient_id not in wanted for r in p_rows)
+    kept_c = sum(r.study_patient_code not in gone_codes for r in c_rows)
+    kept_l = sum(r.encounter_id not in gone_enc for r in l_rows)
+    assert got["patients"] == (kept_p, len(p_rows) - kept_p)
+    assert got["cohort"][0] + got["cohort"][1] == len(c_rows)
+    assert got["prediction_log"][0] + got["prediction_log"][1] == len(l_rows)
+    assert (got["cohort"][0], got["prediction_log"][0]) == (kept_c, kept_l)
