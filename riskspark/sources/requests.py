@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.functions.clinical import (FLAGS, REQUEST_ADMISSION, REQUEST_BOUNDS, REQUEST_SEX)
+from riskspark.session import shuffle_partitions
 
 KNOWN_MODELS = ("logistic", "random_forest", "gradient_boosting", "deep_mlp")
 UNAVAILABLE_MODELS = ("deep_mlp",)
@@ -44,16 +45,29 @@ def _text(rec: Column, name: str) -> Column:
 def request_records(requests: DataFrame) -> DataFrame:
     """One row per record: request_id, record_index, the parsed record
     (NULL when the payload is not valid JSON) and the resolved model key."""
-    v = F.try_parse_json(F.col("payload"))
+    # Parse each payload once, below the explode: expressions listed beside a
+    # generator are evaluated per generated row, which would parse a batch
+    # payload once for every record in it.
+    parsed = requests.select("request_id", "model_key", F.try_parse_json(F.col("payload")).alias("_v"))
+    v = F.col("_v")
     patients = F.variant_get(v, "$.patients", "variant")
     is_batch = F.schema_of_variant(patients).startswith("ARRAY")
     records = F.when(v.isNull(), F.array(F.lit(None).cast("variant"))) \
         .when(is_batch, F.variant_get(v, "$.patients", "array<variant>")) \
         .otherwise(F.array(v))
     model = F.coalesce(F.col("model_key"), F.try_variant_get(v, "$.model_key", "string"), F.lit(DEFAULT_MODEL))
-    return requests.select("request_id", v.isNull().alias("_bad_json"), model.alias("model_key"),
-                           F.posexplode(records).alias("record_index", "record")) \
+    heads = parsed.select("request_id", v.isNull().alias("_bad_json"), model.alias("model_key"),
+                          records.alias("_records"))
+    # The outer form keeps Spark from inferring a non-empty-array filter and
+    # pushing it (with its parse) below the projection; an empty batch gives a
+    # NULL position, which is dropped, as a plain explode would.
+    # One batch payload can hold a large share of all records; spreading the
+    # records by their key gives validation and scoring every task's worth.
+    out = heads.select("request_id", "_bad_json", "model_key",
+                       F.posexplode_outer("_records").alias("record_index", "record")) \
+        .where(F.col("record_index").isNotNull()) \
         .withColumn("record_index", F.col("record_index").cast("int"))
+    return out.repartition(shuffle_partitions(requests.sparkSession), "request_id", "record_index")
 
 
 def violations(rec: Column) -> Column:

@@ -102,6 +102,22 @@ def test_request_records_validation(spark):
     assert inputs[1].hemoglobin == pytest.approx(110.0)
 
 
+def test_request_batches_expand_to_every_record(spark):
+    a, b = dict(zip(REQUEST_FIELDS, RECORD_A)), dict(zip(REQUEST_FIELDS, RECORD_B))
+    # made-up batches: a large one, an empty one, one holding a JSON null, and a single record
+    big = [dict(a, age=20 + i % 70) if i % 2 else b for i in range(2500)]
+    reqs = [_request(1, json.dumps({"patients": big})), _request(2, json.dumps({"patients": []})),
+            _request(3, json.dumps({"patients": [None, a]})), _request(4, json.dumps(b))]
+    df = spark.createDataFrame(reqs, "request_id long, received_at timestamp, endpoint string, "
+                                     "model_key string, payload string")
+    out = rq.validated(rq.request_records(df)).collect()
+    got = sorted((r.request_id, r.record_index) for r in out)
+    assert got == [(1, i) for i in range(2500)] + [(3, 0), (3, 1), (4, 0)]
+    status = {(r.request_id, r.record_index): r.status for r in out}
+    assert all(status[(1, i)] == "ok" for i in range(2500))
+    assert status[(3, 0)] == "invalid" and status[(3, 1)] == "ok" and status[(4, 0)] == "ok"
+
+
 def test_request_stream_equals_batch_and_survives_restart(spark, sf_small):
     folder = run_folder(spark, "stream-test")
     first = {(r.model_key, r.risk_level): r.n_records
