@@ -301,10 +301,12 @@ def _model_points(pred: DataFrame, by) -> DataFrame:
 def _baseline_points(pred: DataFrame) -> DataFrame:
     """Treat-all and treat-none per split, from the labels of the first model
     (in ascending key order) of each split."""
-    first = pred.groupBy("split").agg(F.min("model_key").alias("model_key"))
-    labels = pred.join(F.broadcast(first), on=["split", "model_key"], how="left_semi")
-    counts = labels.groupBy("split").agg(F.count(F.lit(1)).alias("n"),
-                                         F.sum(F.col(Y).cast("bigint")).alias("_P"))
+    # counts per split and model (map-side combined), then the first model's
+    # counts per split: no second pass over the predictions and no join
+    per_model = pred.groupBy("split", "model_key").agg(F.count(F.lit(1)).alias("n"),
+                                                       F.sum(F.col(Y).cast("bigint")).alias("_P"))
+    counts = per_model.groupBy("split").agg(F.min_by(F.struct("n", "_P"), "model_key").alias("_f")) \
+        .where(F.col("_f").isNotNull()).select("split", "_f.n", "_f._P")
     t = F.col("_t")
     prevalence = F.col("_P") / F.col("n")
     all_nb = prevalence - (1 - prevalence) * (t / (1 - t))
@@ -355,6 +357,7 @@ def decision_summary(points: DataFrame, selected=SELECTED_THRESHOLDS) -> DataFra
     """Rank strategies by net benefit at each selected threshold, per split."""
     spark = points.sparkSession
     snapped = spark.createDataFrame(snap_to_grid(selected), "selected_threshold double, _grid_index int")
+    # the selected thresholds are a fixed short list
     at = points.join(F.broadcast(snapped), on="_grid_index", how="inner")
     w = Window.partitionBy("split", "selected_threshold").orderBy(F.col("net_benefit").desc(),
                                                                   F.col("strategy").asc())

@@ -78,8 +78,8 @@ def exact_quantiles(long_df: DataFrame, group_cols, value_col: str, probs) -> Da
     ``long_df`` has the group columns and one numeric value column; NULL
     values are ignored.  Returns ``group_cols + [quantile, value]``; a group
     without values gets NULL.  Equal values are counted once per distinct
-    value before any shuffle, so heavy ties cost nothing extra.  The grouping
-    must have few keys (columns of a table, models and splits): the table of
+    value before any shuffle, so heavy ties cost nothing extra.  Groups are
+    usually few (columns of a table, models and splits); then the table of
     wanted ranks, groups x quantiles x 2 rows, is broadcast.
     """
     group_cols = list(group_cols)
@@ -100,7 +100,13 @@ def exact_quantiles(long_df: DataFrame, group_cols, value_col: str, probs) -> Da
     wanted = (targets.select(*group_cols, "quantile", F.col("_i0").alias("_idx"), F.lit(0).alias("_which"))
               .unionByName(targets.select(*group_cols, "quantile", F.col("_i1").alias("_idx"),
                                           F.lit(1).alias("_which"))))
-    w = F.broadcast(wanted.alias("w"))
+    # Without group keys the wanted ranks are at most 2 x len(probs) rows and
+    # are broadcast into a range join.  With group keys adaptive execution
+    # measures the materialised table and broadcasts it when small (the usual
+    # case: columns, models, splits), which keeps a group with many distinct
+    # values spread over all tasks; a large table falls back to a shuffle join
+    # on the group keys.
+    w = F.broadcast(wanted.alias("w")) if not group_cols else wanted.alias("w")
     c = cum.alias("c")
     cond = [F.col(f"w.{g}").eqNullSafe(F.col(f"c.{g}")) for g in group_cols]
     cond += [F.col("w._idx") >= F.col("c._lo"), F.col("w._idx") < F.col("c._c_cnt")]
