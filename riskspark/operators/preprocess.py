@@ -27,6 +27,10 @@ from riskspark.functions.categories import canonical_for
 from riskspark.functions.core import nan_to_null, seeded_uniform_for
 from riskspark.operators.features import FeatureSpec
 from riskspark.operators.ordering import exact_quantiles, global_row_number
+from riskspark.sources.tables import collect_model_table
+
+# Most (column, category) pairs a one-hot vocabulary may hold.
+MAX_VOCABULARY = 10_000
 
 SPLITS = ("train", "validation", "test")
 
@@ -179,7 +183,9 @@ def fit_categories(train: DataFrame, columns=clinical.CATEGORICAL_FEATURES) -> l
     cats = canonical_categories(train, columns)
     long = cats.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
                                           for c in columns])))
-    counts = long.groupBy("column", "value").count().collect()
+    # each category becomes a model column, so the vocabulary must be small;
+    # the collect refuses a table that is not, instead of truncating it
+    counts = collect_model_table(long.groupBy("column", "value").count(), MAX_VOCABULARY)
     out = []
     for c in columns:
         present = [(r["value"], r["count"]) for r in counts if r["column"] == c and r["value"] is not None]
