@@ -76,7 +76,11 @@ def parse_uploads(files: DataFrame) -> DataFrame:
     per_file = decoded.select("file_id", lines.alias("_lines")).select(
         "file_id", canonical_header(_fields(F.try_element_at("_lines", F.lit(1)))).alias("_header"),
         F.slice("_lines", 2, 1_000_000_000).alias("_data"))
-    exploded = per_file.select("file_id", "_header", F.posexplode("_data").alias("_pos", "_line"))
+    # The outer explode keeps Spark from inferring a non-empty filter that it
+    # would push below the projection, decoding every file again; header-only
+    # files give a NULL position and are dropped, as a plain explode would.
+    exploded = per_file.select("file_id", "_header", F.posexplode_outer("_data").alias("_pos", "_line")) \
+        .where(F.col("_pos").isNotNull())
     n = shuffle_partitions(files.sparkSession)
     exploded = exploded.repartition(n, "file_id", "_pos")
     split = exploded.select("file_id", "_header", "_pos", _fields(F.col("_line")).alias("_f"))
