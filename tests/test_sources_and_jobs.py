@@ -230,3 +230,17 @@ def test_cascade_delete_counts_match_brute_force(spark, odd_dir):
     assert got["cohort"][0] + got["cohort"][1] == len(c_rows)
     assert got["prediction_log"][0] + got["prediction_log"][1] == len(l_rows)
     assert (got["cohort"][0], got["prediction_log"][0]) == (kept_c, kept_l)
+
+
+def test_payloads_and_files_are_parsed_once(spark):
+    a = dict(zip(REQUEST_FIELDS, RECORD_A))
+    df = spark.createDataFrame([_request(1, json.dumps({"patients": [a, a]}))],
+                               "request_id long, received_at timestamp, endpoint string, "
+                               "model_key string, payload string")
+    plan = rq.request_records(df)._jdf.queryExecution().executedPlan().toString()
+    # one parse per payload, below the explode, and no filter that parses again
+    assert plan.count("parseJson(") == 1
+    files = _files(spark, ["age,sex\n61,male\n".encode("utf-8")])
+    plan = up.parse_uploads(files)._jdf.queryExecution().executedPlan().toString()
+    # the UTF-8 and GBK branches of one decoding projection, nothing more
+    assert plan.count("StringDecode.decode(") == 2
