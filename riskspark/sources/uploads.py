@@ -105,7 +105,11 @@ def file_report(files: DataFrame) -> DataFrame:
 
 def cells_long(parsed: DataFrame) -> DataFrame:
     """One row per cell: file_id, line_number, column_name, value."""
-    return parsed.select("file_id", "line_number", F.explode("cells").alias("column_name", "value"))
+    # outer explode, as in parse_uploads: no inferred filter re-parses each
+    # line before the shuffle; map keys are never NULL, so the filter only
+    # drops the row an empty map would give
+    return parsed.select("file_id", "line_number", F.explode_outer("cells").alias("column_name", "value")) \
+        .where(F.col("column_name").isNotNull())
 
 
 def _cell(name: str) -> Column:

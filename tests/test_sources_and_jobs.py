@@ -244,3 +244,6 @@ def test_payloads_and_files_are_parsed_once(spark):
     plan = up.parse_uploads(files)._jdf.queryExecution().executedPlan().toString()
     # the UTF-8 and GBK branches of one decoding projection, nothing more
     assert plan.count("StringDecode.decode(") == 2
+    # lines are split into cells once, after the shuffle that spreads them
+    plan = up.cells_long(up.parse_uploads(files))._jdf.queryExecution().executedPlan().toString()
+    assert "size(map_from_arrays" not in plan
