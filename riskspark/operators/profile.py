@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskspark.functions import clinical
-from riskspark.functions.core import FLOATING, clean_value, is_missing
+from riskspark.functions.core import clean_value, is_missing
 from riskspark.operators.ordering import exact_quantiles
 
 
