@@ -9,7 +9,8 @@ common prefixes between neighbours, as a collection's Burrows-Wheeler transform
 built.  Neighbours that share 50 symbols hold the same window.
 
 Documents lie in blocks.  A block hands on each distinct string once, so a passage
-that a third of all documents hold makes one entry per block.
+that a third of all documents hold makes one entry per block.  Of equal texts only the
+first takes part; the others are known to repeat it whole.
 """
 
 from __future__ import annotations
@@ -83,11 +84,18 @@ def block_anchors(texts: list[bytes]) -> dict[str, np.ndarray]:
             for k in names}
 
 
-def block_rows(table: pa.Table) -> tuple[np.ndarray, list[bytes]]:
-    """Ids and texts of a block, in an order that doesn't depend on how the rows arrived."""
-    rows = sorted(zip([NO_ID if i is None else i for i in table["doc_id"].to_pylist()],
-                      [t or b"" for t in table["text"].to_pylist()]))
-    return np.array([r[0] for r in rows], np.int64), [r[1] for r in rows]
+def block_rows(table: pa.Table, copies: pa.Table | None = None) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """Ids and texts of a block, in an order that doesn't depend on how the rows arrived,
+    and which of them are copies of a document with a smaller id."""
+    known = set(zip(copies["copy_id"].to_pylist(), copies["copy_digest"].to_pylist())) if copies is not None else set()
+    rows = sorted((NO_ID if i is None else i, t or b"", (i, digest) in known) for i, t, digest in zip(
+        *(table[name].to_pylist() for name in ("doc_id", "text", "digest"))))
+    return np.array([r[0] for r in rows], np.int64), [r[1] for r in rows], np.array([r[2] for r in rows], bool)
+
+
+def without_copies(texts: list[bytes], copied: np.ndarray) -> list[bytes]:
+    """The texts with copies emptied, so that numbers of documents stay as they are."""
+    return [b"" if copy else text for text, copy in zip(texts, copied)]
 
 
 def by_bucket(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
@@ -107,6 +115,7 @@ def unpacked(table: pa.Table, name: str, kind: type) -> np.ndarray:
 
 
 HASHES = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("hashes", pa.binary())])
+HASH_COLUMNS = "bucket int, block int, hashes binary"
 ENTRIES = pa.schema([("bucket", pa.int32()), ("block", pa.int32())] + [
     (name, pa.binary()) for name in ("hashes", "ids", "spans", "strings", "counts", "places", "marks")])
 MARKS = pa.schema([("block", pa.int32()), ("marks", pa.binary())])
@@ -129,13 +138,15 @@ def shared_hashes(table: pa.Table) -> pa.Table:
 
 def block_entries(docs: pa.Table, shared: pa.Table, block: int, buckets: int) -> pa.Table:
     """The distinct strings under shared anchors, and marks that the block alone can tell."""
-    ids, texts = block_rows(docs)
-    found = block_anchors(texts)
+    ids, texts, copied = block_rows(docs, shared)
+    whole = [(k, 0, len(texts[k]) - WINDOW + 1) for k in np.flatnonzero(copied).tolist() if len(texts[k]) >= WINDOW]
+    whole = np.array(whole, np.int64).reshape(-1, 3)
+    found = block_anchors(without_copies(texts, copied))
     elsewhere = np.sort(unpacked(shared, "hashes", np.uint64))
     order = np.lexsort((ids[found["doc"]], found["content"], found["low"] - found["at"], found["hash"]))
     found = {k: v[order] for k, v in found.items()}
     if not len(order):
-        return packed_table([], ENTRIES)
+        return packed_table([{"bucket": block % buckets, "block": block, "marks": whole.tobytes()}], ENTRIES)
     owner = ids[found["doc"]]
     before, after = found["at"] - found["low"], found["high"] - found["low"]
     first = np.ones(len(order), bool)  # of a string: same hash, same place of the anchor, same content
@@ -146,6 +157,7 @@ def block_entries(docs: pa.Table, shared: pa.Table, block: int, buckets: int) ->
     least = owner[np.flatnonzero(first)][string]
     later = owner > least
     marks = np.stack([found["doc"], found["low"], found["high"] + 1], axis=1)[later]
+    marks = np.concatenate([whole, marks.astype(np.int64)])
 
     # A string goes on if its anchor is in another block or has other strings here.
     heads = np.flatnonzero(first)
@@ -159,7 +171,7 @@ def block_entries(docs: pa.Table, shared: pa.Table, block: int, buckets: int) ->
     counts = np.bincount(string[places], minlength=len(heads))[chosen].astype(np.int32)
     heads = heads[chosen]
     upto = np.cumsum(counts)
-    rows = [{"bucket": int(block) % buckets, "block": block, "marks": marks.astype(np.int64).tobytes()}]
+    rows = [{"bucket": block % buckets, "block": block, "marks": marks.tobytes()}]
     for bucket, part in by_bucket(found["hash"][heads], buckets):
         strings = np.zeros((part.stop - part.start, WIDTH), np.uint8)
         for k, at in enumerate(heads[part].tolist()):
@@ -219,12 +231,13 @@ def bucket_marks(table: pa.Table) -> pa.Table:
         spans, strings = join("spans", np.int8).reshape(-1, 2).astype(np.int64), join("strings", np.uint8).reshape(-1, WIDTH)
         places = join("places", np.int64).reshape(-1, 2)
         block = np.repeat([r["block"] for r in rows], [len(r["hashes"]) // 8 for r in rows])
+        del rows, table
         order = np.argsort(hashes, kind="stable")
         group = np.cumsum(np.diff(hashes[order], prepend=hashes[order[:1]]) != 0)
         upto = np.cumsum(counts)
         begin = 0
-        while begin < len(order):  # whole anchors at a time, about 100,000 strings
-            end = np.searchsorted(group, group[min(begin + 100_000, len(order) - 1)], side="right")
+        while begin < len(order):  # whole anchors at a time, about 40,000 strings
+            end = np.searchsorted(group, group[min(begin + 40_000, len(order) - 1)], side="right")
             end = min(end, np.searchsorted(group, group[begin] + 65_000))
             part = order[begin:end]
             repeated = repeated_windows(group[begin:end] - group[begin], ids[part], spans[part], strings[part])
@@ -248,7 +261,7 @@ def bucket_marks(table: pa.Table) -> pa.Table:
 
 def without_repeats(docs: pa.Table, marks: pa.Table) -> pa.Table:
     """What is left of each text once every marked window is gone."""
-    ids, texts = block_rows(docs)
+    ids, texts, _ = block_rows(docs)
     marks = unpacked(marks, "marks", np.int64).reshape(-1, 3)
     marks = marks[np.argsort(marks[:, 0], kind="stable")]
     upto = np.searchsorted(marks[:, 0], np.arange(len(texts) + 1))
@@ -277,15 +290,22 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     spark = documents.sparkSession
     ship_package(spark)
-    buckets = max(8, documents.rdd.getNumPartitions())
-    blocks = 4 * buckets
+    buckets = 2 * max(8, documents.rdd.getNumPartitions())
+    blocks = 2 * buckets
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text")).select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"), "doc_id", "text")
-
-    def hashes(table: pa.Table) -> pa.Table:
-        found = np.unique(block_anchors(block_rows(table)[1])["hash"])
-        block = table["block"][0].as_py()
-        return packed_table([{"bucket": b, "block": block, "hashes": found[part].tobytes()}
+        F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"), "doc_id", "text",
+        F.xxhash64("text").alias("digest"))
+
+    named = texts.select("block", "doc_id", "digest", F.hash("text").alias("more"), F.length("text").alias("size"))
+    equal = ["digest", "more", "size"]
+    first = named.groupBy(*equal).agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    copies = named.join(first, equal).where("doc_id > first").select(
+        F.col("block").alias("home"), F.col("doc_id").alias("copy_id"), F.col("digest").alias("copy_digest"))
+
+    def hashes(key: tuple, docs: pa.Table, copies: pa.Table) -> pa.Table:
+        _, texts, copied = block_rows(docs, copies)
+        found = np.unique(block_anchors(without_copies(texts, copied))["hash"])
+        return packed_table([{"bucket": b, "block": key[0].as_py(), "hashes": found[part].tobytes()}
                              for b, part in by_bucket(found, buckets)], HASHES)
 
     def entries(key: tuple, docs: pa.Table, shared: pa.Table) -> pa.Table:
@@ -296,8 +316,9 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         return table if with_text else table.drop_columns("kept")
 
     grouped = texts.groupBy("block")
-    shared = grouped.applyInArrow(hashes, "bucket int, block int, hashes binary").groupBy("bucket").applyInArrow(
-        shared_hashes, "bucket int, block int, hashes binary")
+    shared = grouped.cogroup(copies.groupBy("home")).applyInArrow(hashes, HASH_COLUMNS).groupBy("bucket").applyInArrow(
+        shared_hashes, HASH_COLUMNS).select("block", "hashes")
+    shared = shared.unionByName(copies.withColumnRenamed("home", "block"), allowMissingColumns=True)
     strings = grouped.cogroup(shared.groupBy("block")).applyInArrow(entries, ", ".join(
         f"{f.name} {'int' if f.type == pa.int32() else 'binary'}" for f in ENTRIES))
     marks = strings.groupBy("bucket").applyInArrow(bucket_marks, "block int, marks binary")
