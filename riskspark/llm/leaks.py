@@ -21,16 +21,18 @@ from riskspark.llm.words import hash_words, slices
 from riskspark.session import ship_package
 from riskspark.sources.tables import read_table
 
-RANK = 96
+RANK = 256
 PASSAGE_WORDS = 32
 WINDOWS = (16, 32, 64)
-COMMON = 0.2  # words in a larger share of the documents don't weigh
+COMMON = 0.02  # words in a larger share of the documents don't weigh
 COSINE = 0.5
+COVERAGE = 0.35  # least share of the item's vector that a window holds
 VERBATIM = 0.8
 PARAPHRASE = 0.6
 ANSWER_SHARE = 0.25
-#: Items searched for at once; a larger benchmark is searched in several blocks.
-BLOCK_ITEMS = 2000
+#: Items searched for at once, at most as many as the space has dimensions, so that each
+#: can have a direction of its own; a larger benchmark is searched in several blocks.
+BLOCK_ITEMS = 250
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -140,8 +142,12 @@ class Item:
 def search(documents: DataFrame, items: list[Item], vectors: np.ndarray, vocabulary: np.ndarray,
            embedding: np.ndarray) -> DataFrame:
     """Pairs of document and item that pass the cosine search and the checks."""
-    shared = documents.sparkSession.sparkContext.broadcast((items, vectors.T.astype(np.float32), vocabulary,
-                                                            embedding.astype(np.float32)))
+    lengths = np.sqrt((vectors**2).sum(axis=1))
+    nearest = np.abs(np.log(np.array([[i.n] for i in items]) / np.array([WINDOWS]))).argmin(axis=1)
+    sized = [(size, np.flatnonzero(nearest == k)) for k, size in enumerate(WINDOWS)]
+    targets = [(size, which, (vectors[which] / (lengths[which, None] + 1e-9)).T.astype(np.float32),
+                lengths[which].astype(np.float32)) for size, which in sized if len(which)]
+    shared = documents.sparkSession.sparkContext.broadcast((items, targets, vocabulary, embedding.astype(np.float32)))
 
     def find(batches: Batches) -> Batches:
         items, targets, vocabulary, embedding = shared.value
@@ -153,7 +159,7 @@ def search(documents: DataFrame, items: list[Item], vectors: np.ndarray, vocabul
             np.cumsum(embedding[known[use]], axis=0, out=sums[1:], dtype=np.float64)
             ends = np.cumsum(counts)
             candidates = set()
-            for size in WINDOWS:
+            for size, which, directions, lengths in targets:
                 # A window begins at every weighing word in turn, a quarter of its length apart.
                 begin = use[np.flatnonzero(np.diff(use // (size // 4), prepend=-1))]
                 end = np.minimum(begin + size, ends[np.searchsorted(ends, begin, side="right")])
@@ -163,9 +169,9 @@ def search(documents: DataFrame, items: list[Item], vectors: np.ndarray, vocabul
                 for k in range(0, len(begin), 4096):
                     window = (sums[high[k:k + 4096]] - sums[low[k:k + 4096]]).astype(np.float32)
                     norms = np.sqrt((window**2).sum(axis=1, keepdims=True)) + 1e-9
-                    inner = window @ targets  # items have length 1, so this is cosine times norm
-                    at, item = np.nonzero(inner >= COSINE * norms)
-                    candidates.update(zip(begin[k + at].tolist(), item.tolist()))
+                    inner = window @ directions  # the cosine times the window's norm
+                    at, item = np.nonzero((inner >= COSINE * norms) & (inner >= COVERAGE * lengths))
+                    candidates.update(zip(begin[k + at].tolist(), which[item].tolist()))
             found: dict[tuple[int, int], tuple[float, float]] = {}
             for at, number in candidates:
                 item, doc = items[number], int(np.searchsorted(ends, at, side="right"))
@@ -225,7 +231,6 @@ def _block_leaks(documents: DataFrame, block: list) -> DataFrame:
             weights[known] = idf[known]
     embedding = latent_space(documents, vocabulary, weights) * weights[:, None]
     vectors = np.stack([embedding[known].sum(axis=0) for known in ids]) if ids else np.zeros((0, embedding.shape[1]))
-    vectors /= np.sqrt((vectors**2).sum(axis=1, keepdims=True)) + 1e-9
     return search(documents, items, vectors, vocabulary, embedding)
 
 
