@@ -119,6 +119,11 @@ def probability_jaccard(x: np.ndarray, y: np.ndarray) -> float:
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    if a[1].max() == b[1].max() == 1:  # without repeated shingles it is the plain Jaccard similarity
+        both = np.concatenate([a[0], b[0]])
+        both.sort()
+        common = int((both[1:] == both[:-1]).sum())
+        return common / (len(both) - common)
     elements, where = np.unique(np.concatenate([a[0], b[0]]), return_inverse=True)
     x, y = np.zeros(len(elements)), np.zeros(len(elements))
     x[where[:len(a[0])]], y[where[len(a[0]):]] = a[1], b[1]
@@ -127,19 +132,25 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Similarity of each pair of texts; rows of another text under the same id are left out."""
-    def parsed(text: str | None) -> tuple:
-        text_of, found, weights = weighted_shingles([text])
-        return found, weights, int(digests(text_of, found, weights, 1)[0, 0].view(np.int64))
+    known: dict[tuple[int, int], tuple] = {}
+
+    def parsed(doc_id: int, digest: int, text: pa.StringScalar) -> tuple | None:
+        if (doc_id, digest) not in known:
+            text_of, found, weights = weighted_shingles([text.as_py()])
+            same = int(digests(text_of, found, weights, 1)[0, 0].view(np.int64)) == digest
+            if len(known) >= 4000:
+                known.clear()
+            known[doc_id, digest] = (found, weights) if same else None
+        return known[doc_id, digest]
 
     for batch in batches:
-        out, centres = [], {}
-        for a, b, a_digest, b_digest, a_text, b_text in zip(*batch.columns):
-            key = (b.as_py(), b_digest.as_py())
-            if key not in centres:
-                centres = {key: parsed(b_text.as_py())}  # the pairs of a centre come one after another
-            left, right = parsed(a_text.as_py()), centres[key]
-            if left[2] == a_digest.as_py() and right[2] == key[1]:
-                out.append((a.as_py(), key[0], similarity(left[:2], right[:2])))
+        out = []
+        left_ids, right_ids, left_digests, right_digests = (batch.column(k).to_pylist() for k in range(4))
+        for row, (a, b) in enumerate(zip(left_ids, right_ids)):
+            left = parsed(a, left_digests[row], batch.column(4)[row])
+            right = parsed(b, right_digests[row], batch.column(5)[row])
+            if left and right:
+                out.append((a, b, similarity(left, right)))
         columns = list(zip(*out)) or [(), (), ()]
         yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
                                           pa.array(columns[2], pa.float64())], ["a", "b", "similarity"])
