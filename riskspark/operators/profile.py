@@ -33,6 +33,8 @@ def _long_values(df: DataFrame, columns, as_text: bool) -> DataFrame:
     items = []
     for name in columns:
         v = clean_value(df, name)
+        if as_text and isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
+            v = v + F.lit(0.0).cast(df.schema[name].dataType)  # -0.0 and 0.0 are one value
         v = v.cast("string") if as_text else v.cast("double")
         items.append(F.struct(F.lit(name).alias("variable_name"), v.alias("value")))
     return df.select(F.inline(F.array(*items)))
@@ -212,10 +214,12 @@ def quality_alerts(df: DataFrame, target: str = clinical.TARGET,
     summary = summary if summary is not None else missing_summary(df)
     miss = missing_alerts(summary).select(
         F.lit("missing").alias("alert_type"), "alert_level", "variable_name", "message")
-    outcome = outcome_alerts(df, target).select(
+    outcome = outcome_alerts(df, target).agg(  # one alert, whatever failed; ERROR sorts before WARNING
+        F.min("alert_level").alias("alert_level"), F.array_sort(F.collect_set("check_name")).alias("_checks"),
+        F.min("min_class_share").alias("_share")).where("size(_checks) > 0").select(
         F.lit("outcome").alias("alert_type"), "alert_level", F.lit(target).alias("variable_name"),
-        F.concat(F.lit("outcome check failed: "), F.col("check_name"),
-                 F.coalesce(F.format_string(" (smallest class share %.4f)", F.col("min_class_share")),
+        F.concat(F.lit("outcome check failed: "), F.array_join("_checks", ", "),
+                 F.coalesce(F.format_string(" (smallest class share %.4f)", F.col("_share")),
                             F.lit(""))).alias("message"))
     ranges = range_alerts(df).select(
         F.lit("range").alias("alert_type"), "alert_level", "variable_name",

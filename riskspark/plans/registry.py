@@ -16,25 +16,25 @@ import os
 
 from pyspark.sql import SparkSession
 
-from riskspark.session import checkpoint_root
+from riskspark.session import checkpoint_root, path_exists
 from riskspark.sources.tables import table_path
 
 
-def _table_identity(data_dir: str, tables) -> list:
-    out = []
+def _table_identity(spark: SparkSession, data_dir: str, tables) -> list:
+    """Length and modification time of every file of the tables, on any storage."""
+    jvm, out = spark.sparkContext._jvm, []
     for name in tables:
-        path = table_path(data_dir, name).replace("file:", "")
-        if "://" not in path and os.path.exists(path):
-            st = os.stat(path)
-            out.append([name, st.st_size, int(st.st_mtime)])
-        else:
-            out.append([name, path])
-    return out
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while found.hasNext():
+            status = found.next()
+            out.append([name, status.getPath().getName(), status.getLen(), status.getModificationTime()])
+    return sorted(out)
 
 
 def entry_path(spark: SparkSession, data_dir: str, model: str, params: dict, tables=("cohort",)) -> str:
     ident = json.dumps([os.path.abspath(data_dir) if "://" not in data_dir else data_dir, model,
-                        sorted((k, str(v)) for k, v in params.items()), _table_identity(data_dir, tables)])
+                        sorted((k, str(v)) for k, v in params.items()), _table_identity(spark, data_dir, tables)])
     key = hashlib.sha1(ident.encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/model_registry/{model}-{key}"
 
@@ -45,8 +45,7 @@ def publish(spark: SparkSession, entry: str, run_folder: str) -> None:
 
 def lookup(spark: SparkSession, entry: str) -> str | None:
     """The registered run folder, or None when nothing is registered."""
-    try:
-        rows = spark.read.parquet(entry).collect()
-    except Exception:
+    if not path_exists(spark, entry):
         return None
+    rows = spark.read.parquet(entry).collect()
     return rows[0]["run_folder"] if rows else None

@@ -17,6 +17,7 @@ from riskspark.functions.core import nan_to_null, seeded_uniform_for, sigmoid
 from riskspark.functions.text import feature_label
 from riskspark.operators import scoring as sc
 from riskspark.operators.features import add_features, load_feature_specs
+from riskspark.session import run_folder
 from riskspark.sources.tables import read_table
 
 
@@ -92,17 +93,16 @@ def score_logistic(features: DataFrame, intercept: float, coefs: dict, model_ver
 
 
 def score_cohort_logistic(spark: SparkSession, data_dir: str, model_version: str = "1.0.0",
-                          threshold: float = 0.5, keep_inputs: bool = False) -> DataFrame:
-    """Stored logistic model score and band of every encounter; with
-    ``keep_inputs`` the cohort's columns stay beside the score."""
+                          threshold: float = 0.5, out_dir: str | None = None) -> DataFrame:
+    """Stored logistic model score and band of every encounter; a table with the
+    cohort's columns beside the score is written to ``out_dir``."""
     intercept, coefs = sc.load_logistic(read_table(spark, data_dir, "model_coefficients"), model_version)
     c = distinct_encounters(spark, data_dir)
     specs = load_feature_specs(read_table(spark, data_dir, "feature_transforms"))
-    keep = c.columns if keep_inputs else ["encounter_id"]
-    scored = score_logistic(add_features(c, specs, keep=keep), intercept, coefs, model_version, threshold, keep)
-    if keep_inputs:
-        return scored
-    return scored.select("encounter_id", "model_version", "predicted_probability", "predicted_label", "risk_group")
+    folder = out_dir or run_folder(spark, "score_cohort")
+    score_logistic(add_features(c, specs, keep=c.columns), intercept, coefs, model_version, threshold,
+                   c.columns).write.parquet(f"{folder}/scored_cohort")
+    return spark.read.parquet(f"{folder}/scored_cohort").select("encounter_id", "model_version", "predicted_probability", "predicted_label", "risk_group")
 
 
 def score_cohort_trees(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,6 +89,12 @@ def write_shared_file(spark: SparkSession, path: str, data: bytes) -> None:
         out.close()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever storage the path names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per context).
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskspark.session import path_exists
 from riskspark.sources.uploads import MISSING_TOKENS, decode_uploads
 
 PREDICTION_COLUMNS = ("true_label", "predicted_probability", "predicted_label")
@@ -20,12 +21,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     (the reader accepts only one ``nullValue``, so the others are mapped in a
     projection before any cast).  With ``missing_ok`` an absent path gives an
     empty table with ``schema``."""
-    try:
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    except Exception:
-        if missing_ok and schema is not None:
-            return spark.createDataFrame([], schema)
-        raise
+    if missing_ok and schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     cleaned = raw.select(*[F.when(F.col(f"`{c}`").isin(*MISSING_TOKENS) | (F.col(f"`{c}`") == ""), None)
                            .otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns])
     if schema is None:

@@ -61,12 +61,19 @@ def _fields(line: Column) -> Column:
 
 
 def canonical_header(names: Column) -> Column:
-    """Alias renaming, then ``_2``, ``_3`` suffixes for repeated names."""
+    """Alias renaming, then ``_2``, ``_3`` suffixes for repeated names; a suffix
+    that would give a name of the header or one given before is passed over."""
     mapping = F.create_map(*[F.lit(x) for kv in HEADER_ALIASES.items() for x in kv])
     renamed = F.transform(names, lambda n: F.coalesce(F.try_element_at(mapping, n), n))
-    return F.transform(renamed, lambda n, i: F.when(
-        F.size(F.filter(F.slice(renamed, 1, i), lambda m: m == n)) == 0, n).otherwise(
-        F.concat(n, F.lit("_"), (F.size(F.filter(F.slice(renamed, 1, i), lambda m: m == n)) + 1).cast("string"))))
+    nothing = F.slice(renamed, 1, 0)
+
+    def add(given: Column, name: Column) -> Column:
+        numbered = F.transform(F.sequence(F.lit(2), F.size(renamed) + 2),
+                               lambda k: F.concat(name, F.lit("_"), k.cast("string")))
+        free = F.element_at(F.array_except(numbered, F.concat(given, renamed)), 1)
+        return F.concat(given, F.array(F.when(F.array_contains(given, name), free).otherwise(name)))
+
+    return F.aggregate(renamed, nothing, add)
 
 
 def parse_uploads(files: DataFrame) -> DataFrame:
@@ -75,7 +82,7 @@ def parse_uploads(files: DataFrame) -> DataFrame:
     lines = F.filter(F.split(F.col("text"), "\r?\n"), lambda s: s != "")
     per_file = decoded.select("file_id", lines.alias("_lines")).select(
         "file_id", canonical_header(_fields(F.try_element_at("_lines", F.lit(1)))).alias("_header"),
-        F.slice("_lines", 2, 1_000_000_000).alias("_data"))
+        F.slice("_lines", F.lit(2), F.size("_lines")).alias("_data"))
     # The outer explode keeps Spark from inferring a non-empty filter that it
     # would push below the projection, decoding every file again; header-only
     # files give a NULL position and are dropped, as a plain explode would.
