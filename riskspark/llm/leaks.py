@@ -135,8 +135,10 @@ class Item:
 
     def shares(self, words: list[int]) -> tuple[float, float]:
         """Shares of the item and of its answer that ``words`` hold in order."""
-        return (common_subsequence(self.masks, self.n, words).bit_count() / self.n,
-                common_subsequence(self.answer, self.answer_n, words).bit_count() / self.answer_n)
+        share = common_subsequence(self.masks, self.n, words).bit_count() / self.n
+        if share < PARAPHRASE:
+            return share, 0.0
+        return share, common_subsequence(self.answer, self.answer_n, words).bit_count() / self.answer_n
 
 
 def search(documents: DataFrame, items: list[Item], vectors: np.ndarray, vocabulary: np.ndarray,
@@ -180,8 +182,8 @@ def search(documents: DataFrame, items: list[Item], vectors: np.ndarray, vocabul
                 reach = item.n + item.n // 4
                 low, high = max(at - reach, int(ends[doc] - counts[doc])), min(at + reach, int(ends[doc]))
                 near = words[low:high].tolist()
-                if sum(w in item.masks for w in near) < PARAPHRASE * item.n:
-                    continue
+                if len(item.masks.keys() & set(near)) < len(item.masks) - (1 - PARAPHRASE) * item.n:
+                    continue  # too many words are missing for any match
                 for shift in range(0, max(1, len(near) - reach // 2), max(1, reach // 4)):
                     shares = item.shares(near[shift:shift + reach])
                     found[doc, number] = max(found.get((doc, number), (0.0, 0.0)), shares)

@@ -15,6 +15,7 @@ CHUNK_BYTES = 1 << 20
 
 _BYTE_CODES = np.random.default_rng(20240601).integers(1, 1 << 63, 256, dtype=np.uint64)
 _IS_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+_WORD_CODES = np.where(_IS_WORD, _BYTE_CODES, np.uint64(0))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
@@ -54,12 +55,14 @@ def slices(lengths: list[int], size: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def _hash_run(data: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    edges = np.flatnonzero(np.diff(is_word.astype(np.int8), prepend=0) == 1)
+    begins = is_word.copy()
+    begins[1:] &= ~is_word[:-1]
+    edges = np.flatnonzero(begins)
     if not len(edges):
         return edges, np.zeros(0, np.uint64)
     up, down = powers(len(data))
-    codes = _BYTE_CODES[data] * up
-    codes[~is_word] = 0
+    codes = _WORD_CODES.take(data)
+    codes *= up
     return edges, mix(np.add.reduceat(codes, edges) * down[edges])
 
 
@@ -68,7 +71,7 @@ def hash_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     parts = [(t or "").lower().encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b" ".join(parts), np.uint8)
     ends = np.cumsum([len(p) + 1 for p in parts])
-    is_word = _IS_WORD[data]
+    is_word = _IS_WORD.take(data)
     edges, hashes, begin = [], [], 0
     while begin < len(data):  # a very long text goes through in runs that end between words
         end = min(begin + 4 * CHUNK_BYTES, len(data))
@@ -80,7 +83,8 @@ def hash_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         begin = end
     edges = np.concatenate(edges) if edges else np.zeros(0, np.int64)
     upto = np.searchsorted(edges, ends)
-    return np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), np.diff(upto, prepend=0)
+    joined = hashes[0] if len(hashes) == 1 else np.concatenate([np.zeros(0, np.uint64), *hashes])
+    return joined, np.diff(upto, prepend=0)
 
 
 def shingles(words: np.ndarray, counts: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
