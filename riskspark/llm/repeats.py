@@ -31,7 +31,7 @@ WINDOW = 50
 GRAM = 16
 BEFORE = WINDOW - GRAM  # an anchor lies at most so far behind the start of its window
 WIDTH = BEFORE + WINDOW
-SEGMENT = 1 << 20
+SEGMENT = 1 << 18
 NO_ID = (1 << 63) - 1  # a missing id is larger than all others
 _PLACE = np.uint64((1 << 24) - 1)
 
