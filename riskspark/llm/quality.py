@@ -26,7 +26,9 @@ WORD_BITS = 15
 RANK = 8
 #: The model is fitted on at most this many labelled rows, chosen by a hash of their id.
 SAMPLE_ROWS = 8000
+#: Passes over the sample; a small one is passed over until the model has had LEAST_STEPS updates.
 EPOCHS = 12
+LEAST_STEPS = 600
 BATCH = 64
 THRESHOLD = 0.3
 
@@ -35,7 +37,7 @@ _CLASSES = {name: np.array([test(chr(b)) if b < 128 else name == "letter" for b
                                "space": str.isspace, "mark": lambda c: c in ".,;:'\"!?-()",
                                "symbol": lambda c: c.isprintable() and not c.isalnum()
                                and c not in " .,;:'\"!?-()"}.items()}
-STATISTICS = [*_CLASSES, "bang", "word_length", "distinct", "commonest", "size"]
+STATISTICS = [*_CLASSES, "bang", "word_length", "distinct", "commonest", "stutter", "size"]
 BINS = 24
 N_FEATURES = (1 << WORD_BITS) + len(STATISTICS) * BINS
 
@@ -59,8 +61,10 @@ def text_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.n
     top = np.zeros(len(texts))
     np.maximum.at(top, row, times)
     n = np.maximum(counts, 1)
+    again = (words[1:] == words[:-1]) & (text_of[1:] == text_of[:-1])
+    stutters = np.bincount(text_of[1:][again], minlength=len(texts))
     shares |= {"bang": seen[:, ord("!")] / n, "word_length": sizes / n / 20, "distinct": distinct / n,
-               "commonest": top / n, "size": np.log1p(sizes) / 14}
+               "commonest": top / n, "stutter": stutters / n, "size": np.log1p(sizes) / 14}
     levels = np.stack([np.minimum(np.sqrt(np.minimum(shares[s], 1)) * BINS, BINS - 1).astype(int) for s in STATISTICS], 1)
     extra = (1 << WORD_BITS) + np.arange(len(STATISTICS)) * BINS + levels
     rows = np.concatenate([row, np.repeat(np.arange(len(texts)), len(STATISTICS))])
@@ -94,7 +98,7 @@ def fit_machine(texts: list[str], labels: np.ndarray, seed: int = 7) -> tuple[np
     weights = np.concatenate([np.zeros((N_FEATURES, 1)), rng.normal(0, 0.02, (N_FEATURES, RANK))], axis=1)
     rate = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
     bias, past = float(np.log(rate / (1 - rate))), np.full_like(weights, 1e-2)
-    for _ in range(EPOCHS):
+    for _ in range(max(EPOCHS, LEAST_STEPS * BATCH // len(texts))):
         order = rng.permutation(len(texts))
         for begin in range(0, len(order), BATCH):
             chosen = order[begin:begin + BATCH]
