@@ -1,4 +1,4 @@
-"""Whole-text tokenisation with the tokenizers library, one call per new word.
+"""Whole-text tokenisation with the tokenizers library, which sees each new word once.
 
 A pre-tokeniser never joins characters across a single space between two
 non-space characters, except that a byte-level one puts the space in front of the
@@ -11,11 +11,15 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 MEMORY_BYTES = 200 << 20
+#: New words are encoded in runs, each word followed by a mark that is a single id and never joins its neighbours.
+MARKS = {"\n": "\n", "7": " 7 "}
+RUN_WORDS = 1000
 _encoders: dict[tuple[str, int], "WordEncoder"] = {}
 
 
@@ -53,20 +57,42 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.mark, self.mark_id = next(
+            ((mark, ids[0]) for mark in MARKS if len(ids := self.tokenizer.encode(mark, add_special_tokens=False).ids) == 1),
+            (None, None))
         self.forget()
 
     def forget(self) -> None:
         self.size = 0
         self.first, self.later, self.any = Pieces(), Pieces(" "), Pieces(strict=False)
 
+    def encode_alone(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        for word, encoding in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            yield word, np.array(encoding.ids, "<u4").tobytes()
+
+    def encode_runs(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Like ``encode_alone`` for words without white space at their ends, at less cost a word."""
+        plain = [w for w in words if self.mark not in w] if self.mark else []
+        runs = [plain[i:i + RUN_WORDS] for i in range(0, len(plain), RUN_WORDS)]
+        texts = [MARKS[self.mark].join([*run, ""]) for run in runs]
+        for run, encoding in zip(runs, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(encoding.ids, "<u4")
+            ends = np.flatnonzero(ids == self.mark_id)
+            if len(ends) != len(run):
+                yield from self.encode_alone(run)
+                continue
+            data = ids.tobytes()
+            for word, begin, end in zip(run, [0, *(ends[:-1] + 1).tolist()], ends.tolist()):
+                yield word, data[4 * begin:4 * end]
+        yield from self.encode_alone([w for w in words if not self.mark or self.mark in w])
+
     def learn(self) -> bool:
         """Encode the words noted as unknown; False if there were none."""
         learned = False
         for known in (self.first, self.later, self.any):
-            words, known.unknown = list(dict.fromkeys(known.unknown)), []
-            found = self.tokenizer.encode_batch_fast([known.before + w for w in words], add_special_tokens=False)
-            for word, encoding in zip(words, found):
-                known[word] = ids = np.array(encoding.ids, "<u4").tobytes()
+            words, known.unknown = [known.before + w for w in dict.fromkeys(known.unknown)], []
+            for word, ids in (self.encode_runs if known.strict else self.encode_alone)(words):
+                known[word[len(known.before):]] = ids
                 self.size += len(word) + len(ids) + 180
             learned = learned or bool(words)
         return learned
