@@ -84,9 +84,9 @@ def _ranked(arrays: DataFrame, names) -> DataFrame:
     return arrays.select("*", ts.ranked_items(names).alias("items"))
 
 
-def patient_rows(ranked: DataFrame) -> DataFrame:
-    rows = ranked.select("encounter_id", F.inline("items"))
-    return rows.select("encounter_id", "rank", "feature_name", "feature_value", "shap_value",
+def patient_rows(ranked: DataFrame, keep=("encounter_id",)) -> DataFrame:
+    rows = ranked.select(*keep, F.inline("items"))
+    return rows.select(*keep, "rank", "feature_name", "feature_value", "shap_value",
                        F.abs("shap_value").alias("abs_shap_value"),
                        F.when(F.col("shap_value") > 0, "increase_risk").otherwise("decrease_risk")
                        .alias("risk_direction"))
@@ -125,7 +125,7 @@ def waterfall(ranked: DataFrame, max_steps: int = 20) -> DataFrame:
     items = F.col("items")
     n = F.size(items)
     head = F.when(n <= max_steps, items).otherwise(F.slice(items, 1, max_steps - 1))
-    rest = F.aggregate(F.slice(items, max_steps, 1_000_000), F.lit(0.0), lambda acc, x: acc + x["shap_value"])
+    rest = F.aggregate(F.slice(items, max_steps, n), F.lit(0.0), lambda acc, x: acc + x["shap_value"])
     steps = F.transform(head, lambda x: F.struct(x["feature_name"].alias("feature_name"),
                                                  x["shap_value"].alias("shap_value")))
     steps = F.when(n <= max_steps, steps).otherwise(
@@ -160,13 +160,11 @@ def high_risk_explanation_job(spark: SparkSession, data_dir: str, top_n: int = 5
     top = scored.orderBy(F.col("predicted_probability").desc(), F.col("encounter_id").asc()).limit(top_n)
     top = top.withColumn("risk_rank", F.row_number().over(
         Window.orderBy(F.col("predicted_probability").desc(), F.col("encounter_id").asc())).cast("int"))
-    arrays = ts.shap_arrays(top, gb, names)
-    rows = patient_rows(_ranked(arrays, names))
-    info = top.select("risk_rank", "encounter_id", "encounter_code", "study_patient_code",
-                      F.col("poor_outcome").alias("observed_poor_outcome"), "predicted_probability")
-    return info.join(rows, on="encounter_id", how="inner").select(
-        "risk_rank", "encounter_id", "encounter_code", "study_patient_code", "observed_poor_outcome",
-        "predicted_probability", "rank", "feature_name", "shap_value", "risk_direction")
+    info = ["risk_rank", *keep, "predicted_probability"]
+    rows = patient_rows(_ranked(ts.shap_arrays(top, gb, names, key=info), names), info)
+    return rows.select("risk_rank", "encounter_id", "encounter_code", "study_patient_code",
+                       F.col("poor_outcome").alias("observed_poor_outcome"), "predicted_probability", "rank",
+                       "feature_name", "shap_value", "risk_direction")
 
 
 def importance_sentence(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
@@ -208,10 +206,9 @@ def record_reports(spark: SparkSession, data_dir: str, top_factors: int = 10) ->
             "oxygen_saturation")
     specs, ensembles, feats = _inputs(spark, data_dir, keep=keep)
     names = _names(specs)
-    arrays = ts.shap_arrays(feats, ensembles[BOOSTING], names)
+    arrays = ts.shap_arrays(feats, ensembles[BOOSTING], names, key=keep)
     ranked = _ranked(arrays, names).withColumn(
         "predicted_probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("model_output"))))
-    joined = ranked.join(feats.select(*keep), on="encounter_id", how="inner")
     band = sc.risk_band(F.col("predicted_probability"))
     factors = F.array_join(F.transform(F.slice("items", 1, top_factors), lambda x: F.format_string(
         "%d. %s: %+.4f (%s)", x["rank"], feature_label(x["feature_name"]), x["shap_value"],
@@ -227,5 +224,5 @@ def record_reports(spark: SparkSession, data_dir: str, top_factors: int = 10) ->
                          F.concat(F.lit("Inputs: "), inputs),
                          F.lit("Top factors:"), factors,
                          F.lit("Demonstration model output; not a clinical decision."))
-    return joined.select("encounter_id", F.lit(BOOSTING).alias("model_key"), "predicted_probability",
+    return ranked.select("encounter_id", F.lit(BOOSTING).alias("model_key"), "predicted_probability",
                          band.alias("risk_group"), report.alias("report"))
