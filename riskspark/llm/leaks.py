@@ -1,10 +1,11 @@
-"""Benchmark items in documents, verbatim or paraphrased, by latent semantic retrieval.
-
-Passages are TF-IDF vectors over the words of the benchmark.  A distributed
-randomised singular value decomposition over all passages gives a latent space.
-Windows of each document are compared with the items by cosine there; candidates
-are then checked by the longest common subsequence of words and by whether the
-item's answer, its last words, is present.
+"""Benchmark items in documents, verbatim or paraphrased.
+
+A match holds a least number of an item's words, so at most the rest can be
+missing.  Of any set of the item's words that is larger than this rest, some
+therefore stand in every match.  The search looks for the rarest such set, and
+wherever enough of it stands close together, the longest common subsequence of
+words decides, along with whether the item's answer, its last words, is present.
+No match is lost to the search, whatever the item's length and words.
 """
 
 from __future__ import annotations
@@ -21,18 +22,12 @@ from riskspark.llm.words import hash_words, slices
 from riskspark.session import ship_package
 from riskspark.sources.tables import read_table
 
-RANK = 256
-PASSAGE_WORDS = 32
-WINDOWS = (16, 32, 64)
-COMMON = 0.02  # words in a larger share of the documents don't weigh
-COSINE = 0.5
-COVERAGE = 0.35  # least share of the item's vector that a window holds
 VERBATIM = 0.8
 PARAPHRASE = 0.6
 ANSWER_SHARE = 0.25
-#: Items searched for at once, at most as many as the space has dimensions, so that each
-#: can have a direction of its own; a larger benchmark is searched in several blocks.
-BLOCK_ITEMS = 250
+#: Words of the items searched for at once, which bounds a task's memory; a larger
+#: benchmark is searched in several blocks.
+BLOCK_WORDS = 100_000
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -50,65 +45,20 @@ def text_chunks(batches: Batches) -> Iterator[tuple[list, list[str]]]:
             yield ids[part], texts[part]
 
 
-def document_frequencies(documents: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, float]:
-    """In how many documents each word of the vocabulary occurs, and how many there are."""
+def document_frequencies(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """In how many documents each word of the vocabulary occurs."""
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Batches) -> Batches:
-        total = np.zeros(len(shared.value) + 1)
+        total = np.zeros(len(shared.value))
         for _, texts in text_chunks(batches):
             _, known, counts = known_words(texts, shared.value)
             keys = np.repeat(np.arange(len(texts)), counts) * len(total) + known
             total += np.bincount(np.unique(keys[known >= 0]) % len(total), minlength=len(total))
-            total[-1] += len(texts)
         yield vector_parts("documents", total)
 
-    total = sum_vectors(documents.mapInArrow(count, SCHEMA), len(vocabulary) // PART_LENGTH + 1).get("documents")
-    return (np.zeros(len(vocabulary)), 0.0) if total is None else (total[:-1], total[-1])
-
-
-def latent_space(documents: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
-    """Leading right singular vectors (words x rank) of the matrix of all TF-IDF passages.
-
-    Each task multiplies its passages A with a random matrix R and adds up A'(A R);
-    the sums determine the space (the Nystroem form of a randomised decomposition).
-    """
-    rank = min(rank, len(vocabulary))
-    random = np.random.default_rng(11).normal(size=(len(vocabulary), rank)).astype(np.float32)
-    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, weights.astype(np.float32), random))
-
-    def sketch(batches: Batches) -> Batches:
-        vocabulary, weights, random = shared.value
-        projected = weights[:, None] * random
-        total = np.zeros(random.shape)
-        for _, texts in text_chunks(batches):
-            _, known, counts = known_words(texts, vocabulary)
-            starts = np.cumsum(counts) - counts
-            place = np.arange(len(known)) - np.repeat(starts, counts)
-            passages = np.cumsum((counts + PASSAGE_WORDS - 1) // PASSAGE_WORDS)
-            passage = np.repeat(np.concatenate([[0], passages[:-1]]), counts) + place // PASSAGE_WORDS
-            use = np.flatnonzero((known >= 0) & (weights[known] > 0))
-            if not len(use):
-                continue
-            word, passage = known[use], passage[use]
-            first = np.flatnonzero(np.diff(passage, prepend=-1))
-            sums = np.add.reduceat(projected[word], first, axis=0)
-            of = np.cumsum(np.diff(passage, prepend=passage[0]) != 0)
-            order = np.argsort(word, kind="stable")
-            groups = np.flatnonzero(np.diff(word[order], prepend=-1))
-            total[word[order][groups]] += np.add.reduceat(sums[of[order]], groups, axis=0)
-        yield vector_parts("sketch", (total * weights[:, None]).ravel())
-
-    size = len(vocabulary) * rank
-    image = sum_vectors(documents.mapInArrow(sketch, SCHEMA), size // PART_LENGTH + 1).get("sketch", np.zeros(size))
-    image = image.reshape(-1, rank)
-    core = random.T.astype(float) @ image
-    values, vectors = np.linalg.eigh((core + core.T) / 2)
-    solid = values > max(values.max(), 0) * 1e-9
-    if not solid.any():
-        return np.zeros((len(vocabulary), 1))
-    left, _, _ = np.linalg.svd(image @ (vectors[:, solid] / np.sqrt(values[solid])), full_matrices=False)
-    return left
+    total = sum_vectors(documents.mapInArrow(count, SCHEMA), len(vocabulary) // PART_LENGTH + 1)
+    return total.get("documents", np.zeros(len(vocabulary)))
 
 
 def common_subsequence(masks: dict[int, int], n: int, words: list[int]) -> int:
@@ -132,6 +82,14 @@ class Item:
         self.answer, self.answer_n = {}, len(tail)
         for k, word in enumerate(tail):
             self.answer[word] = self.answer.get(word, 0) | 1 << k
+        self.least = next(k for k in range(self.n + 1) if k / self.n >= PARAPHRASE)  # words in any match
+        self.reach = self.n + self.n // 4  # a match lies within so many words
+        self.sure = 1 + self.n // 8  # words of the rare set that any match holds
+
+    def rare_set(self, known: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+        """The rarest words of which any match holds ``sure``, as numbers in the vocabulary."""
+        rarest = np.argsort(frequency[known], kind="stable")
+        return np.unique(known[rarest[:self.n - self.least + self.sure]])
 
     def shares(self, words: list[int]) -> tuple[float, float]:
         """Shares of the item and of its answer that ``words`` hold in order."""
@@ -140,55 +98,76 @@ class Item:
             return share, 0.0
         return share, common_subsequence(self.answer, self.answer_n, words).bit_count() / self.answer_n
 
-
-def search(documents: DataFrame, items: list[Item], vectors: np.ndarray, vocabulary: np.ndarray,
-           embedding: np.ndarray) -> DataFrame:
-    """Pairs of document and item that pass the cosine search and the checks."""
-    lengths = np.sqrt((vectors**2).sum(axis=1))
-    nearest = np.abs(np.log(np.array([[i.n] for i in items]) / np.array([WINDOWS]))).argmin(axis=1)
-    sized = [(size, np.flatnonzero(nearest == k)) for k, size in enumerate(WINDOWS)]
-    targets = [(size, which, (vectors[which] / (lengths[which, None] + 1e-9)).T.astype(np.float32),
-                lengths[which].astype(np.float32)) for size, which in sized if len(which)]
-    shared = documents.sparkSession.sparkContext.broadcast((items, targets, vocabulary, embedding.astype(np.float32)))
+    def best_match(self, words: list[int]) -> tuple[float, float] | None:
+        """The shares of the best match among all stretches of ``words``, if there is one."""
+        if len(self.masks.keys() & set(words)) < len(self.masks) - (self.n - self.least):
+            return None  # too many words are missing for any match
+        if common_subsequence(self.masks, self.n, words).bit_count() < self.least:
+            return None
+        best, step = None, max(1, self.n // 16)
+        # Each stretch of ``reach`` words lies within one of these, which are a step longer.
+        for begin in range(0, max(1, len(words) - self.reach + 1), step):
+            share, answer = self.shares(words[begin:begin + self.reach + step - 1])
+            if share >= VERBATIM or share >= PARAPHRASE and answer >= VERBATIM:
+                best = max(best or (0.0, 0.0), (share, answer))
+                if best == (1, 1):
+                    break
+        return best
+
+
+def candidates(known: np.ndarray, counts: np.ndarray, lists: tuple[np.ndarray, np.ndarray], sure: np.ndarray,
+               reach: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """``document, item, begin, end`` of the stretches that hold enough of an item's rare set.
+
+    ``lists`` has the items of each word's rare sets, one after another, and where each word's begin.
+    """
+    items, starts = lists
+    length = np.append(np.diff(starts), 0)[known]  # the last entry is for words outside the vocabulary
+    use = np.flatnonzero(length)
+    length = length[use]
+    place = np.repeat(use, length)
+    within = np.arange(len(place)) - np.repeat(np.cumsum(length) - length, length)
+    item = items[np.repeat(starts[known[use]], length) + within]
+    order = np.argsort(item, kind="stable")
+    item, place = item[order], place[order]
+    last = np.arange(len(item)) + sure[item] - 1
+    first = np.flatnonzero(last < len(item))
+    last = last[first]
+    ends = np.cumsum(counts)
+    doc = np.searchsorted(ends, place, side="right")
+    near = (item[last] == item[first]) & (doc[last] == doc[first]) & (place[last] - place[first] < reach[item[first]])
+    first, last = first[near], last[near]
+    item, doc = item[first], doc[first]
+    begin = np.maximum(place[last] - reach[item] + 1, ends[doc] - counts[doc])
+    end = np.minimum(place[first] + reach[item], ends[doc])
+    if not len(first):
+        return
+    # Stretches whose first words are close are one, so that no words are compared twice.
+    new = np.ones(len(first), bool)
+    new[1:] = (item[1:] != item[:-1]) | (doc[1:] != doc[:-1]) | (begin[1:] > place[first[:-1]])
+    heads = np.flatnonzero(new)
+    tails = np.append(heads[1:], len(first)) - 1
+    yield from zip(doc[heads].tolist(), item[heads].tolist(), np.minimum.reduceat(begin, heads).tolist(), end[tails].tolist())
+
+
+def search(documents: DataFrame, items: list[Item], sets: list[np.ndarray], vocabulary: np.ndarray) -> DataFrame:
+    """Pairs of document and item that match."""
+    word = np.concatenate(sets)
+    order = np.argsort(word, kind="stable")
+    lists = (np.repeat(np.arange(len(items)), [len(s) for s in sets])[order],
+             np.searchsorted(word[order], np.arange(len(vocabulary) + 1)))
+    shared = documents.sparkSession.sparkContext.broadcast((items, lists, vocabulary))
 
     def find(batches: Batches) -> Batches:
-        items, targets, vocabulary, embedding = shared.value
-        weighs = np.append(np.abs(embedding).sum(axis=1) > 0, False)
+        items, lists, vocabulary = shared.value
+        sure, reach = np.array([i.sure for i in items]), np.array([i.reach for i in items])
         for ids, texts in text_chunks(batches):
             words, known, counts = known_words(texts, vocabulary)
-            use = np.flatnonzero(weighs[known])
-            sums = np.zeros((len(use) + 1, embedding.shape[1]), np.float64)
-            np.cumsum(embedding[known[use]], axis=0, out=sums[1:], dtype=np.float64)
-            ends = np.cumsum(counts)
-            candidates = set()
-            for size, which, directions, lengths in targets:
-                # A window begins at every weighing word in turn, a quarter of its length apart.
-                begin = use[np.flatnonzero(np.diff(use // (size // 4), prepend=-1))]
-                end = np.minimum(begin + size, ends[np.searchsorted(ends, begin, side="right")])
-                low, high = np.searchsorted(use, begin), np.searchsorted(use, end)
-                full = high - low >= 3
-                begin, low, high = begin[full], low[full], high[full]
-                for k in range(0, len(begin), 4096):
-                    window = (sums[high[k:k + 4096]] - sums[low[k:k + 4096]]).astype(np.float32)
-                    norms = np.sqrt((window**2).sum(axis=1, keepdims=True)) + 1e-9
-                    inner = window @ directions  # the cosine times the window's norm
-                    at, item = np.nonzero((inner >= COSINE * norms) & (inner >= COVERAGE * lengths))
-                    candidates.update(zip(begin[k + at].tolist(), which[item].tolist()))
             found: dict[tuple[int, int], tuple[float, float]] = {}
-            for at, number in candidates:
-                item, doc = items[number], int(np.searchsorted(ends, at, side="right"))
-                if found.get((doc, number), (0, 0))[0] == 1:
-                    continue
-                reach = item.n + item.n // 4
-                low, high = max(at - reach, int(ends[doc] - counts[doc])), min(at + reach, int(ends[doc]))
-                near = words[low:high].tolist()
-                if len(item.masks.keys() & set(near)) < len(item.masks) - (1 - PARAPHRASE) * item.n:
-                    continue  # too many words are missing for any match
-                for shift in range(0, max(1, len(near) - reach // 2), max(1, reach // 4)):
-                    shares = item.shares(near[shift:shift + reach])
-                    found[doc, number] = max(found.get((doc, number), (0.0, 0.0)), shares)
-            rows = [(ids[d], items[i].item_id, *s) for (d, i), s in found.items()
-                    if s[0] >= VERBATIM or s[0] >= PARAPHRASE and s[1] >= VERBATIM]
+            for doc, number, begin, end in candidates(known, counts, lists, sure, reach):
+                if found.get((doc, number)) != (1, 1) and (match := items[number].best_match(words[begin:end].tolist())):
+                    found[doc, number] = max(found.get((doc, number), match), match)
+            rows = [(ids[d], items[i].item_id, *s) for (d, i), s in found.items()]
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))],
@@ -201,39 +180,34 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
     """``doc_id, item_id, matched, answer_matched`` for each item that a document holds.
 
     A match holds at least 80 % of the item's words in order, or 60 % and the
-    answer.  Texts that are NULL or without words, on either side, match nothing.
-    Repeated rows give repeated pairs.  Benchmarks of any size are searched in blocks.
+    answer, within a stretch a quarter longer than the item.  Texts that are NULL or
+    without words, on either side, match nothing.  Repeated rows give repeated pairs.
+    Benchmarks of any size are searched in blocks.
     """
     spark = documents.sparkSession
     ship_package(spark)
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     result = spark.createDataFrame([], "doc_id long, item_id long, matched double, answer_matched double")
     wanted = benchmark.select("item_id", "text").dropna().dropDuplicates().orderBy("item_id", "text")
-    block: list = []
+    block: list[Item] = []
+    split: list[np.ndarray] = []
+    size = 0
     for row in wanted.toLocalIterator():
-        block.append(row)
-        if len(block) == BLOCK_ITEMS:
-            result, block = result.unionByName(_block_leaks(rows, block)), []
-    return result.unionByName(_block_leaks(rows, block)) if block else result
-
-
-def _block_leaks(documents: DataFrame, block: list) -> DataFrame:
-    words, counts = hash_words([r["text"] for r in block])
-    ends = np.cumsum(counts)
-    split = [words[e - n:e] for e, n in zip(ends, counts)]
-    items = [Item(r["item_id"], w) for r, w in zip(block, split) if len(w)]
-    split = [w for w in split if len(w)]
-    vocabulary = np.unique(words) if len(words) else np.zeros(1, np.uint64)
-    frequency, total = document_frequencies(documents, vocabulary)
-    idf = np.log((total + 1) / (frequency + 1)) + 0.1
-    weights = np.where(frequency <= COMMON * total, idf, 0)
-    ids = [np.searchsorted(vocabulary, w) for w in split]
-    for known in ids:  # an item of common words only keeps them
-        if np.count_nonzero(weights[np.unique(known)]) < 4:
-            weights[known] = idf[known]
-    embedding = latent_space(documents, vocabulary, weights) * weights[:, None]
-    vectors = np.stack([embedding[known].sum(axis=0) for known in ids]) if ids else np.zeros((0, embedding.shape[1]))
-    return search(documents, items, vectors, vocabulary, embedding)
+        words, _ = hash_words([row["text"]])
+        if len(words):
+            block.append(Item(row["item_id"], words))
+            split.append(words)
+            size += len(words)
+        if size >= BLOCK_WORDS:
+            result, block, split, size = result.unionByName(_block_leaks(rows, block, split)), [], [], 0
+    return result.unionByName(_block_leaks(rows, block, split)) if block else result
+
+
+def _block_leaks(documents: DataFrame, items: list[Item], split: list[np.ndarray]) -> DataFrame:
+    vocabulary = np.unique(np.concatenate(split))
+    frequency = document_frequencies(documents, vocabulary)
+    sets = [item.rare_set(np.searchsorted(vocabulary, words), frequency) for item, words in zip(items, split)]
+    return search(documents, items, sets, vocabulary)
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -166,6 +166,13 @@ def test_benchmark_items_are_found(spark, nothing):
     assert leaks.benchmark_leaks(nothing, benchmark).count() == 0
 
 
+def test_long_benchmark_items_are_found(spark):
+    item = " ".join(f"w{k}" for k in range(400))
+    frame = spark.createDataFrame([(1, f"{prose(41, 90)} {item} {prose(42, 90)}"), (2, prose(43, 600))], "doc_id long, text string")
+    found = leaks.benchmark_leaks(frame, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert [tuple(r) for r in found] == [(1, 5, 1.0, 1.0)]
+
+
 def test_models_on_held_out_rows(spark, sf_mid, nothing):
     documents = spark.read.parquet(f"{sf_mid}/documents.parquet")
     truth = {r.doc_id: r.lang for r in documents.select("doc_id", "lang").collect()}
