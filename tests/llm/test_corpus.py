@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -173,6 +174,32 @@ def test_long_benchmark_items_are_found(spark):
     assert [tuple(r) for r in found] == [(1, 5, 1.0, 1.0)]
 
 
+def test_benchmark_items_without_their_rare_words_match_brute_force(spark):
+    pick = random.Random(44)
+    items = [[f"rare{k}x{j}" if j % 2 and j < 12 else pick.choice(WORDS) for j in range(pick.randint(16, 40))] for k in range(30)]
+    texts = [prose(100 + k, 60) for k in range(60)]
+    for k, item in enumerate(items):  # made-up paraphrases: the rare words and some others are changed
+        copy = ["other" if w.startswith("rare") or pick.random() < 0.05 else w for w in item]
+        texts.append(f"{prose(200 + k, k)} {' '.join(copy)} {prose(300 + k, 50)}")
+
+    def common(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            row = list(accumulate(range(len(b)), lambda left, j: max(left, row[j + 1], (row[j] + 1) * (x == b[j])), initial=0))
+        return row[-1] / len(a)
+
+    expected = set()
+    for k, item in enumerate(items):
+        words, reach, answer = texts[60 + k].split(), len(item) * 5 // 4, item[-round(len(item) / 4):]
+        for stretch in (words[s:s + reach] for s in range(len(words) - reach + 1)):
+            if (share := common(item, stretch)) >= 0.8 or share >= 0.6 and common(answer, stretch) >= 0.8:
+                expected.add((60 + k, k))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    assert len(expected) > 5
+    assert {(r.doc_id, r.item_id) for r in leaks.benchmark_leaks(frame, benchmark).collect()} == expected
+
+
 def test_models_on_held_out_rows(spark, sf_mid, nothing):
     documents = spark.read.parquet(f"{sf_mid}/documents.parquet")
     truth = {r.doc_id: r.lang for r in documents.select("doc_id", "lang").collect()}
