@@ -3,10 +3,12 @@
 The page streams through the standard library's HTML parser.  Its events give
 lines (one per block element), each with its text and the number of tags seen
 on it.  The text-to-tag ratio per line is smoothed with a Gaussian, and lines
-above a threshold form clusters; the element that holds the heaviest cluster
-is the content region.  All its lines are kept, so a short heading or a one-word
-paragraph inside an article isn't lost, while elements that hold menus, notices,
-forms, adverts, reader comments and the like never enter a line.
+above a threshold form clusters.  The content is all articles that hold such
+lines or, on a page without article tags, the smallest element around all of them
+and the main heading.  All its lines are kept, so a short heading or a one-word
+paragraph inside an article isn't lost, while menus, notices, forms, adverts,
+reader comments and the like are left out.  An element that is only named like
+these, yet holds the page's article, stays.
 """
 
 from __future__ import annotations
@@ -36,11 +38,28 @@ DROPPED_NAMES = frozenset("""ad ads advert advertisement banner breadcrumb bread
     consent cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice
     popup promo promoted related share sharing sidebar signup social sponsor sponsored subscribe toolbar
     widget""".split())
+#: Names that an article's own heading may bear, too.
+HEADER_NAMES = frozenset("header masthead banner".split())
+#: First words of names like "has-sidebar", which tell what stands elsewhere.
+LAYOUT_WORDS = frozenset("has no not with without".split())
 CLOSED_BY_NEXT = {"p": BLOCKS, "li": {"li"}, "td": {"td", "tr"}, "tr": {"tr"}, "dt": {"dt", "dd"},
                   "dd": {"dt", "dd"}, "option": {"option"}}
 SIGMA = 1.0
 
 
+def furniture_name(names: str, in_article: bool) -> str:
+    """Whether a class or id marks furniture: "whole" if it's a name of its own, "part" if within a longer one, or ""."""
+    dropped = DROPPED_NAMES - HEADER_NAMES if in_article else DROPPED_NAMES
+    found = ""
+    for name in names.lower().split():
+        words = [w for w in re.split(r"[^a-z]+", name) if w]
+        if words and words[0] not in LAYOUT_WORDS and dropped.intersection(words):
+            if len(words) == 1:
+                return "whole"
+            found = "part"
+    return found
+
+
 class LineParser(HTMLParser):
     """Collects lines: text, number of tags, and the regions they lie in."""
 
@@ -49,6 +68,8 @@ class LineParser(HTMLParser):
         self.stack: list[tuple[str, bool, int]] = []  # tag, dropped, region
         self.parents = [-1]  # of regions; 0 is the page
         self.tags_of_region = ["html"]
+        self.furniture = {}  # regions that are named like furniture, and how
+        self.headings: set[int] = set()  # numbers of the lines that are main headings
         self.lines: list[tuple[str, int, int]] = []
         self.text: list[str] = []
         self.tags = 0
@@ -61,7 +82,10 @@ class LineParser(HTMLParser):
 
     def pop_to(self, depth: int) -> None:
         if any(tag in BLOCKS for tag, _, _ in self.stack[depth:]):
+            before = len(self.lines)
             self.end_line()
+            if len(self.lines) > before and any(tag == "h1" for tag, _, _ in self.stack[depth:]):
+                self.headings.add(before)
         del self.stack[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -81,17 +105,20 @@ class LineParser(HTMLParser):
             if not dropped:
                 self.text.append(" ")
             return
+        named_like = ""
         if not dropped and tag not in ("html", "body"):
             in_article = any(t in ("article", "main") for t, _, _ in self.stack)
             named = dict(attrs)
-            words = set(re.split(r"[^a-z]+", f"{named.get('class') or ''} {named.get('id') or ''}".lower()))
             dropped = (tag in DROPPED_TAGS or tag == "header" and not in_article or "hidden" in named
-                       or (named.get("role") or "").lower() in DROPPED_ROLES
-                       or tag not in ("article", "main") and bool(words & DROPPED_NAMES))
-        if tag in REGIONS and not dropped:
+                       or (named.get("role") or "").lower() in DROPPED_ROLES)
+            if tag not in ("article", "main"):
+                named_like = furniture_name(f"{named.get('class') or ''} {named.get('id') or ''}", in_article)
+        if (tag in REGIONS or named_like) and not dropped:
             self.parents.append(region)
             self.tags_of_region.append(tag)
             region = len(self.parents) - 1
+            if named_like:
+                self.furniture[region] = named_like
         self.stack.append((tag, dropped, region))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -112,38 +139,59 @@ class LineParser(HTMLParser):
             self.text.append(data)
 
 
-def smoothed_ratios(lines: list[tuple[str, int, int]]) -> np.ndarray:
-    """Characters per tag of each line, smoothed by a Gaussian over the lines."""
+def content_lines(lines: list[tuple[str, int, int]]) -> np.ndarray:
+    """Which lines are in a cluster: many characters per tag, also when smoothed by a Gaussian over the lines."""
     ratios = np.array([len(text) / max(tags, 1) for text, tags, _ in lines])
     reach = np.arange(-3, 4)
     kernel = np.exp(-(reach**2) / (2 * SIGMA**2))
     weight = np.convolve(np.ones(len(ratios)), kernel, "full")[3:-3]
-    return np.convolve(ratios, kernel, "full")[3:-3] / weight
+    smoothed = np.convolve(ratios, kernel, "full")[3:-3] / weight
+    least = smoothed.mean() - smoothed.std() / 2
+    return (smoothed >= least) & (ratios >= least / 2)
 
 
-def content_region(parser: LineParser) -> int:
-    """The region that holds the heaviest cluster of lines above the threshold."""
-    lines, above = parser.lines, smoothed_ratios(parser.lines)
-    high = above >= above.mean() - above.std() / 2
-    weights: dict[int, int] = {}
-    for (text, _, region), inside in zip(lines, high):
-        if inside:
-            while region >= 0:  # outer regions hold what their inner ones hold
-                weights[region] = weights.get(region, 0) + len(text)
-                region = parser.parents[region]
-    named = [r for r in weights if parser.tags_of_region[r] in ("article", "main")]
-    if named:
-        outer = [r for r in named if not any(up in named for up in ancestors(parser, r))]
-        return max(outer, key=lambda r: (weights[r], -r))
-    region = 0
-    while inner := [r for r in weights if parser.parents[r] == region and weights[r] >= 0.7 * weights[region]]:
-        region = inner[0]
-    return region
-
-
-def ancestors(parser: LineParser, region: int) -> Iterator[int]:
+def path_to(parser: LineParser, region: int) -> list[int]:
+    """The region and all around it, from the page inwards."""
+    path = [region]
     while (region := parser.parents[region]) >= 0:
-        yield region
+        path.append(region)
+    return path[::-1]
+
+
+def without_furniture(parser: LineParser, paths: list[list[int]]) -> list[int]:
+    """Numbers of the lines outside furniture.  Elements around the page's only articles don't count as furniture."""
+    def article(path: list[int]) -> int | None:
+        return next((r for r in path if parser.tags_of_region[r] in ("article", "main")), None)
+
+    outside = [k for k, path in enumerate(paths) if not parser.furniture.keys() & set(path)]
+    if any(article(paths[k]) is not None for k in outside):
+        return outside
+    weights: dict[int, int] = {}
+    for (text, _, _), path in zip(parser.lines, paths):
+        # Without articles, the element that directly holds the most text takes their place.
+        holder = article(path)
+        weights[path[-1] if holder is None else holder] = weights.get(path[-1] if holder is None else holder, 0) + len(text)
+    articles = {r: n for r, n in weights.items() if parser.tags_of_region[r] in ("article", "main")}
+    around = path_to(parser, max(articles or weights, key=lambda r: (weights[r], -r)))
+    if not articles and any(parser.furniture.get(r) == "whole" for r in around):
+        return outside  # long comments, say
+    furniture = parser.furniture.keys() - set(around)
+    return [k for k, path in enumerate(paths) if not furniture & set(path)]
+
+
+def content_regions(parser: LineParser, lines: list[int], paths: list[list[int]]) -> set[int]:
+    """The articles that hold clusters or, without article tags, the smallest region around all clusters."""
+    inside = content_lines([parser.lines[k] for k in lines])
+    held = [paths[k] for k, high in zip(lines, inside) if high or k in parser.headings]
+    articles = {next((r for r in path if parser.tags_of_region[r] in ("article", "main")), None) for path in held}
+    if articles := articles - {None}:
+        return articles
+    shared = 0
+    for level in zip(*held):
+        if len(set(level)) > 1:
+            break
+        shared = level[0]
+    return {shared}
 
 
 def extract(html: str | None) -> str:
@@ -152,11 +200,12 @@ def extract(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    if not parser.lines:
+    paths = [path_to(parser, region) for _, _, region in parser.lines]
+    lines = without_furniture(parser, paths) if paths else []
+    if not lines:
         return ""
-    chosen = content_region(parser)
-    return "\n".join(text for text, _, region in parser.lines
-                     if region == chosen or chosen in ancestors(parser, region))
+    chosen = content_regions(parser, lines, paths)
+    return "\n".join(parser.lines[k][0] for k in lines if chosen & set(paths[k]))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -156,6 +156,14 @@ def test_article_text():
     assert [main_text.extract(p) for p in (None, "", "<p>", "<script>x")] == [""] * 4
 
 
+def test_names_around_an_article_do_not_drop_it():
+    text = prose(51, 60)
+    article = f"<article><div class='entry-header'><h1>Title</h1></div><p>{text}</p><div class='comments'>Nice</div></article>"
+    for name in ("layout has-sidebar", "no-sidebar", "page-with-comments", "widget"):
+        assert main_text.extract(f"<div class='{name}'>{article}</div><div class='site-footer'>Foot</div>") == f"Title\n{text}"
+    assert main_text.extract(f"<div class='post-share-page'><p>{text}</p></div><div class='menu'>Menu</div>") == text
+
+
 def test_benchmark_items_are_found(spark, nothing):
     item = prose(21, 40)
     changed = " ".join("other" if k % 9 == 4 else w for k, w in enumerate(item.split()))
