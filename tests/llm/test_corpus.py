@@ -164,6 +164,14 @@ def test_names_around_an_article_do_not_drop_it():
     assert main_text.extract(f"<div class='post-share-page'><p>{text}</p></div><div class='menu'>Menu</div>") == text
 
 
+def test_all_parts_of_an_article_stay():
+    first, second = prose(52, 80), prose(53, 80)
+    parted = f"<div><a>Home</a></div><div><h1>Title</h1><p>A short lead.</p><div><p>{first}</p><p>{second}</p></div></div>"
+    assert main_text.extract(parted) == f"Title\nA short lead.\n{first}\n{second}"
+    several = f"<div><a>Home</a></div><article><p>{first}</p></article><article><p>{second}</p></article>"
+    assert main_text.extract(several) == f"{first}\n{second}"
+
+
 def test_benchmark_items_are_found(spark, nothing):
     item = prose(21, 40)
     changed = " ".join("other" if k % 9 == 4 else w for k, w in enumerate(item.split()))
