@@ -16,10 +16,13 @@ from riskspark.llm.leaks import benchmark_leaks
 from riskspark.llm.near import near_duplicates
 from riskspark.llm.packing import pack_documents
 from riskspark.llm.quality import THRESHOLD, fit_quality_model, score_quality
-from riskspark.llm.selection import drop_ids, written
+from riskspark.llm.selection import drop_ids, with_row_keys, written
 from riskspark.llm.tokens import tokenizer_path
 from riskspark.sources.tables import read_table
 
+#: Numbers the rows within a stage, since ids can be NULL or repeated.
+ROW = "__row"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
@@ -45,16 +48,20 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    found = near_duplicates(docs).where("doc_id IS NOT NULL")
-    gone = found.groupBy("doc_id").agg(F.max("kept").alias("kept")).where(~F.col("kept"))
-    return drop_ids(docs, written(gone.select("doc_id"), "near-copies"))
+    """One document of each group of near-duplicates: that of the smallest id, a NULL id after all others."""
+    rows = with_row_keys(docs, ROW)
+    classes = near_duplicates(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), "class_id")
+    members = written(classes.join(rows.select(ROW, "doc_id"), ROW), "near-copies")
+    least = members.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("least"))
+    gone = members.select(ROW).join(least.select(F.col(f"least.{ROW}").alias(ROW)), ROW, "left_anti")
+    return drop_ids(rows, written(gone, "near-copies"), ROW).drop(ROW)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without items of the benchmark."""
-    found = benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return drop_ids(docs, written(found.where("doc_id IS NOT NULL").select("doc_id").distinct(), "leaks"))
+    rows = with_row_keys(docs, ROW)
+    found = benchmark_leaks(rows, read_table(spark, sf_dir, "benchmark"), id_col=ROW)
+    return drop_ids(rows, written(found.select("doc_id").distinct(), "leaks"), ROW).drop(ROW)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

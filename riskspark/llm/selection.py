@@ -18,8 +18,13 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
-def drop_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """``documents`` without the rows whose ``doc_id`` is in ``ids`` (one column, written already)."""
+def with_row_keys(documents: DataFrame, key: str) -> DataFrame:
+    """The documents with a number of its own for each row, written so that the numbers stay."""
+    return written(documents.withColumn(key, F.monotonically_increasing_id()), "keyed-rows")
+
+
+def drop_ids(documents: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``documents`` without the rows whose ``id_col`` is in ``ids`` (one column, written already)."""
     ids = ids.toDF("__gone")
     few = ids.count() <= BROADCAST_IDS
-    return documents.join(F.broadcast(ids) if few else ids, F.col("doc_id").eqNullSafe(F.col("__gone")), "left_anti")
+    return documents.join(F.broadcast(ids) if few else ids, F.col(id_col).eqNullSafe(F.col("__gone")), "left_anti")

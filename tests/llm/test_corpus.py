@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from riskspark.llm import chat, exact, language, leaks, main_text, near, packing, quality, repeats, token_files
 from riskspark.llm.tokens import encoder, tokenizer_path
 
@@ -216,6 +217,20 @@ def test_benchmark_items_without_their_rare_words_match_brute_force(spark):
     assert {(r.doc_id, r.item_id) for r in leaks.benchmark_leaks(frame, benchmark).collect()} == expected
 
 
+def test_documents_without_an_id_of_their_own_are_cleaned(spark, tmp_path):
+    item, near_text = prose(61, 40), prose(62, 150)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = [(7, prose(63, 90)), (None, prose(64, 90)), (None, None)]
+    leaked = [(7, f"{prose(65, 50)} {item}"), (None, f"{prose(66, 50)} {item}")]
+    frame = spark.createDataFrame(clean + leaked, "doc_id long, text string")
+    assert Counter(map(tuple, corpus_pipeline.drop_benchmark_leaks(spark, frame, str(tmp_path)).collect())) == Counter(clean)
+    copies = [(None, near_text), (9, near_text + " more"), (7, near_text + " again"), (7, near_text + " anew")]
+    frame = spark.createDataFrame(copies + clean, "doc_id long, text string")
+    found = corpus_pipeline.drop_near_copies(spark, frame, str(tmp_path)).collect()
+    assert len(found) == 4 and set(clean) < set(map(tuple, found))
+    assert [r.doc_id for r in found if (r.text or "").startswith(near_text)] == [7]
+
+
 def test_models_on_held_out_rows(spark, sf_mid, nothing):
     documents = spark.read.parquet(f"{sf_mid}/documents.parquet")
     truth = {r.doc_id: r.lang for r in documents.select("doc_id", "lang").collect()}
