@@ -15,11 +15,15 @@ from riskspark.functions.categories import canonical_admission, canonical_sex
 from riskspark.functions.clinical import LOG_BANDS, MEASUREMENTS, SERVING_BANDS
 from riskspark.functions.core import nan_to_null, seeded_uniform_for, sigmoid
 from riskspark.functions.text import feature_label
+from riskspark.operators import flat_trees as ft
 from riskspark.operators import scoring as sc
 from riskspark.operators.features import add_features, load_feature_specs
 from riskspark.session import run_folder
 from riskspark.sources.tables import read_table
 
+#: Ensembles of up to so many nodes are compiled into column expressions.
+EXPRESSION_NODES = 5_000
+
 
 def distinct_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cohort").dropDuplicates(["encounter_id"])
@@ -108,11 +112,22 @@ def score_cohort_logistic(spark: SparkSession, data_dir: str, model_version: str
 def score_cohort_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-forest and gradient-boosting probabilities of every encounter."""
     specs, feats = _processed(spark, data_dir)
-    ensembles = sc.load_ensembles(read_table(spark, data_dir, "model_trees"))
+    return score_trees(feats, read_table(spark, data_dir, "model_trees"), [s.name for s in specs])
+
+
+def score_trees(feats: DataFrame, nodes: DataFrame, names: list[str]) -> DataFrame:
+    """Probability and label of every row by each ensemble of a node table.
+
+    Small ensembles become column expressions; larger ones are walked as arrays, with the same results.
+    """
+    label = (F.col("predicted_probability") >= 0.5).cast("int")
+    if nodes.count() > EXPRESSION_NODES:
+        return ft.score(feats, ft.load_flat_trees(nodes, names), names).withColumn("predicted_label", label)
+    ensembles = sc.load_ensembles(nodes)
     items = [F.struct(F.lit(k).alias("model_key"), sc.ensemble_probability(e).alias("predicted_probability"))
              for k, e in sorted(ensembles.items())]
     long = feats.select("encounter_id", F.inline(F.array(*items)))
-    return long.withColumn("predicted_label", (F.col("predicted_probability") >= 0.5).cast("int"))
+    return long.withColumn("predicted_label", label)
 
 
 def _ranked_contributions(feats: DataFrame, specs, contribution) -> DataFrame:

@@ -7,6 +7,7 @@ scan, so callers select only what they use.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 CLINICAL_TABLES = (
@@ -19,6 +20,10 @@ CLINICAL_TABLES = (
 # are read into the driver to become literals in column expressions.
 MODEL_TABLE_ROW_LIMIT = 200_000
 
+# Larger models are kept as number arrays, in the driver and in every Python
+# worker; so many nodes or weights take less than 1 GB there.
+MODEL_ARRAY_ROW_LIMIT = 10_000_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -34,3 +39,11 @@ def collect_model_table(df: DataFrame, limit: int = MODEL_TABLE_ROW_LIMIT) -> li
     if len(rows) > limit:
         raise ValueError(f"model table has more than {limit} rows; it is not a parameter table")
     return rows
+
+
+def model_frame(df: DataFrame, limit: int = MODEL_ARRAY_ROW_LIMIT) -> pd.DataFrame:
+    """A model table as a pandas frame, refusing one that is too large to keep in every worker."""
+    rows = df.limit(limit + 1).toPandas()
+    if len(rows) > limit:
+        raise ValueError(f"model table has more than {limit} rows")
+    return rows

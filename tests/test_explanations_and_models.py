@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskspark.operators import evaluation as ev
+from riskspark.operators import flat_trees as ft
 from riskspark.operators import network as nn
+from riskspark.operators import training as tr
 from riskspark.operators import ranking
 from riskspark.plans import evaluation, explain, network, preprocessing, profiling, scoring, training
 
@@ -113,12 +115,83 @@ def test_resampled_draws_are_balanced_training_rows(spark, sf_mid):
     assert abs(draws.agg(F.avg("poor_outcome")).first()[0] - 0.5) < 4 * 0.5 / math.sqrt(n)
 
 
-def test_epoch_states_are_summed_by_rows():
-    rows = [[p, n, float(n), np.full(3, n * v), 1, 0.5, np.array([1, 0]), np.array([0, 2])] for p, n, v in [(0, 2, 1.0), (1, 6, 3.0)]]
-    total = next(nn.combine([pd.DataFrame([r], columns=nn.EPOCH_SCHEMA.names) for r in rows])).iloc[0]
-    assert (total["rows"], total["val_rows"], total["val_loss"]) == (8, 2, 1.0)
-    assert total["flat"].tolist() == [20.0] * 3 and total["neg_hist"].tolist() == [0, 4]
-    assert list(nn.combine([])) == []
+def test_network_is_the_same_for_any_file_layout(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    rows = [(*map(float, x), float(x[0] > 0), int(k % 4 == 0), k % 3, int(k * 7919 % 600))
+            for k, x in enumerate(rng.normal(size=(600, 2)))]
+    frame = spark.createDataFrame(rows, ["a", "b", "y", nn.ROLE, "_shard", "_order"])
+    found = []
+    for parts in (1, 7):
+        shards = nn.pack_shards(frame.repartition(parts), ["a", "b"], "y", f"{tmp_path}/{parts}")
+        assert shards.count() == 3
+        state, _, history = nn.Trainer(["a", "b"], nn.NetworkConfig(max_epochs=12)).fit(shards.coalesce(parts))
+        found.append((nn.flatten(state)[1], history))
+    assert np.array_equal(found[0][0], found[1][0]) and found[0][1] == found[1][1]
+    assert found[0][1][-1][3] > 0.9  # validation area
+
+
+def test_hidden_layers_follow_the_inputs():
+    sizes = {n: nn.layer_sizes(n, nn.NetworkConfig()) for n in (20, 21, 50, 51)}
+    assert sizes == {20: [20, 64, 32, 1], 21: [21, 128, 64, 32, 1], 50: [50, 128, 64, 32, 1], 51: [51, 256, 128, 64, 32, 1]}
+
+
+def test_network_contributions_match_plain_recomputation(spark, sf_small):
+    stored = {}
+    for r in spark.read.parquet(f"{sf_small}/network_weights.parquet").collect():
+        stored.setdefault((r.layer_index, r.unit_index), {})[r.kind, r.input_index] = r.value
+
+    def probability(values):
+        for layer in (1, 2, 3, 4):
+            sums = []
+            for unit in range(len([u for k, u in stored if k == layer])):
+                cell = stored[layer, unit]
+                total = cell["bias", -1] + sum(cell["weight", j] * v for j, v in enumerate(values))
+                if layer < 4:
+                    total = (total - cell["norm_mean", -1]) / math.sqrt(cell["norm_variance", -1] + 0.00001)
+                    total = max(0.0, total * cell["norm_scale", -1] + cell["norm_shift", -1])
+                sums.append(total)
+            values = sums
+        return 1 / (1 + math.exp(-values[0]))
+
+    index = {r.feature_name: r.feature_index for r in spark.read.parquet(f"{sf_small}/feature_transforms.parquet").collect()}
+    found = network.network_contributions(spark, sf_small)
+    assert found.count() == 26 * scoring.distinct_encounters(spark, sf_small).count()
+    rows = {}
+    for r in found.where("encounter_id % 100 = 1").collect():
+        rows.setdefault(r.encounter_id, []).append(r)
+    for items in rows.values():
+        values = [r.feature_value for r in sorted(items, key=lambda r: index[r.feature_name])]
+        base, expected = probability(values), {}
+        for name, j in index.items():
+            raised = list(values)
+            raised[j] += max(0.1 * abs(values[j]), 0.1)
+            expected[name] = probability(raised) - base
+        assert all(math.isclose(r.predicted_probability, base, abs_tol=1e-12) for r in items)
+        assert all(abs(r.contribution - expected[r.feature_name]) < 1e-9 for r in items)
+        assert all(r.direction == ("increase_risk" if r.contribution > 0 else "decrease_risk") for r in items)
+        order = sorted(items, key=lambda r: (-abs(r.contribution), index[r.feature_name]))
+        assert [r["rank"] for r in order] == list(range(1, 27))
+
+
+@pytest.mark.parametrize("key", ["random_forest", "gradient_boosting"])
+def test_saved_ensembles_score_alike_as_node_arrays(spark, tmp_path, key):
+    rng = np.random.default_rng(3)
+    rows = [(k, *map(float, x), int(x[0] + x[1] * x[2] > 0), "train") for k, x in enumerate(rng.normal(size=(500, 3)).round(1))]
+    frame = spark.createDataFrame(rows, ["encounter_id", "a", "b", "c", "poor_outcome", "split"])
+    estimator = tr.forest_estimator(5, 8) if key == "random_forest" else tr.boosting_estimator(5)
+    model = tr.save_and_reload(tr.fit(estimator, frame, ["a", "b", "c"]), f"{tmp_path}/model", key)
+    nodes = ft.node_table(spark, f"{tmp_path}/model", key, ["a", "b", "c"])
+    expected = {r.row_id: r.predicted_probability for r in tr.predictions(model, frame, ["a", "b", "c"], key).collect()}
+    found = ft.score(frame, ft.load_flat_trees(nodes, ["a", "b", "c"]), ["a", "b", "c"]).collect()
+    assert len(found) == 500 and all(math.isclose(r.predicted_probability, expected[r.encounter_id], abs_tol=1e-12) for r in found)
+
+
+def test_node_arrays_follow_the_rules_of_expressions(spark, odd_dir, monkeypatch):
+    expected = {(r.encounter_id, r.model_key): r.predicted_probability for r in scoring.score_cohort_trees(spark, odd_dir).collect()}
+    monkeypatch.setattr(scoring, "EXPRESSION_NODES", 0)
+    found = scoring.score_cohort_trees(spark, odd_dir).collect()
+    assert len(found) == len(expected)
+    assert all(math.isclose(r.predicted_probability, expected[r.encounter_id, r.model_key], abs_tol=1e-12) for r in found)
 
 
 def test_network_ranks_validation_rows_and_scores_every_encounter(spark, sf_mid):
