@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskspark.functions.core import safe_ratio
-from riskspark.operators.ordering import exact_quantiles, global_row_number, running_totals
+from riskspark.operators.ordering import exact_quantiles, range_parted, running_totals, with_next
 
 BY = ("model_key", "split")
 P = "predicted_probability"
@@ -47,16 +47,13 @@ def score_histogram(pred: DataFrame, by=BY) -> DataFrame:
 
 
 def _descending_cumulative(hist: DataFrame, by) -> DataFrame:
-    """Running positive/negative/row counts over scores, highest first, with
-    the 1-based position ``k`` of each distinct score."""
-    h = hist.withColumn("one", F.lit(1).cast("bigint"))
-    return (running_totals(h, by, [F.col("score").desc()], ["pos", "neg", "rows", "one"], prefix="cum_")
-            .withColumnRenamed("cum_one", "k").drop("one"))
+    """Running positive, negative and row counts over scores, highest first (``cum_``), and
+    those of the whole group (``all_``)."""
+    return running_totals(hist, by, [F.col("score").desc()], ["pos", "neg", "rows"], total_prefix="all_")
 
 
-def _class_totals(hist: DataFrame, by) -> DataFrame:
-    return hist.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-                                 F.count(F.lit(1)).alias("n_points"))
+def _share(part: Column, whole: str) -> Column:
+    return F.when(F.col(whole) > 0, part / F.col(whole))
 
 
 def confusion_matrix(pred: DataFrame, by=BY, label_col: str = "predicted_label") -> DataFrame:
@@ -122,50 +119,32 @@ def roc_curve(pred: DataFrame, by=BY) -> DataFrame:
     """ROC points: (0, 0), then one per distinct score from the highest, with
     interior points collinear with both neighbours dropped."""
     by = list(by)
-    hist = score_histogram(pred, by)
-    cum = _descending_cumulative(hist, by)
-    totals = _class_totals(hist, by)
-    origin = totals.select(*by, F.lit(0).cast("bigint").alias("k"),
-                           F.lit(None).cast("double").alias("score"),
-                           F.lit(0).cast("bigint").alias("cum_pos"),
-                           F.lit(0).cast("bigint").alias("cum_neg"))
-    pts = cum.select(*by, "k", "score", "cum_pos", "cum_neg").unionByName(origin)
-    # neighbours by position, through equi-joins rather than a group-wide window
-    prev = pts.select(*by, (F.col("k") + 1).alias("k"), F.col("cum_pos").alias("p_pos"),
-                      F.col("cum_neg").alias("p_neg"))
-    nxt = pts.select(*by, (F.col("k") - 1).alias("k"), F.col("cum_pos").alias("n_pos"),
-                     F.col("cum_neg").alias("n_neg"))
-    keys = [*by, "k"]
-    joined = (pts.join(prev, on=keys, how="left").join(nxt, on=keys, how="left"))
-    collinear = ((F.col("n_pos") - 2 * F.col("cum_pos") + F.col("p_pos") == 0)
-                 & (F.col("n_neg") - 2 * F.col("cum_neg") + F.col("p_neg") == 0))
-    interior = F.col("p_pos").isNotNull() & F.col("n_pos").isNotNull()
-    kept = joined.where(~(interior & collinear))
-    kept = global_row_number(kept, by, [F.col("k")], "_idx")
-    kept = kept.join(totals, on=by, how="inner")
-    return kept.select(
-        *by, (F.col("_idx") - 1).cast("int").alias("point_index"),
-        F.col("score").alias("threshold"),
-        F.when(F.col("N") > 0, F.col("cum_neg") / F.col("N")).alias("fpr"),
-        F.when(F.col("P") > 0, F.col("cum_pos") / F.col("P")).alias("tpr"))
+    order = [F.col("score").desc()]
+    points = with_next(range_parted(score_histogram(pred, by), by, order), by, order, ["pos", "neg"])
+    # a point lies on the line between its neighbours when the next step is the same as the one to it
+    kept = F.coalesce((F.col("next_pos") != F.col("pos")) | (F.col("next_neg") != F.col("neg")), F.lit(True))
+    cum = running_totals(points.withColumn("kept", kept.cast("long")), by, order, ["pos", "neg", "kept"], total_prefix="all_")
+    origin = cum.where((F.col("cum_pos") == F.col("pos")) & (F.col("cum_neg") == F.col("neg"))).select(
+        *by, F.lit(0).alias("point_index"), F.lit(None).cast("double").alias("threshold"),
+        _share(F.lit(0.0), "all_neg").alias("fpr"), _share(F.lit(0.0), "all_pos").alias("tpr"))
+    return origin.unionByName(cum.where("kept = 1").select(
+        *by, F.col("cum_kept").cast("int").alias("point_index"), F.col("score").alias("threshold"),
+        _share(F.col("cum_neg"), "all_neg").alias("fpr"), _share(F.col("cum_pos"), "all_pos").alias("tpr")))
 
 
 def pr_curve(pred: DataFrame, by=BY) -> DataFrame:
     """Precision and recall at each distinct score, highest first, then the end
     point (recall 0, precision 1)."""
     by = list(by)
-    hist = score_histogram(pred, by)
-    cum = _descending_cumulative(hist, by)
-    totals = _class_totals(hist, by)
-    pts = cum.join(totals, on=by, how="inner").select(
-        *by, (F.col("k") - 1).cast("int").alias("point_index"),
-        F.col("score").alias("threshold"),
-        (F.col("cum_pos") / F.col("cum_rows")).alias("precision"),
-        F.when(F.col("P") > 0, F.col("cum_pos") / F.col("P")).alias("recall"))
-    end = totals.select(*by, F.col("n_points").cast("int").alias("point_index"),
-                        F.lit(None).cast("double").alias("threshold"),
-                        F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"))
-    return pts.unionByName(end)
+    hist = score_histogram(pred, by).withColumn("points", F.lit(1).cast("long"))
+    cum = running_totals(hist, by, [F.col("score").desc()], ["pos", "rows", "points"], total_prefix="all_")
+    end = cum.where("cum_points = all_points").select(
+        *by, F.col("all_points").cast("int").alias("point_index"), F.lit(None).cast("double").alias("threshold"),
+        F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"))
+    return cum.select(
+        *by, (F.col("cum_points") - 1).cast("int").alias("point_index"), F.col("score").alias("threshold"),
+        (F.col("cum_pos") / F.col("cum_rows")).alias("precision"), _share(F.col("cum_pos"), "all_pos").alias("recall"),
+    ).unionByName(end)
 
 
 def average_precision(pred: DataFrame, by=BY) -> DataFrame:
@@ -207,10 +186,10 @@ def uniform_bin(p: Column, n_bins: int = 10) -> Column:
 
 
 def _reliability(binned: DataFrame, by) -> DataFrame:
+    """Figures per bin of a score histogram with the column ``_bin``."""
     agg = binned.groupBy(*by, "_bin").agg(
-        F.avg(P).alias("mean_predicted_probability"),
-        F.avg(F.col(Y).cast("double")).alias("observed_event_rate"),
-        F.count(F.lit(1)).alias("n_rows"))
+        (F.sum(F.col("score") * F.col("rows")) / F.sum("rows")).alias("mean_predicted_probability"),
+        (F.sum("pos") / F.sum("rows")).alias("observed_event_rate"), F.sum("rows").alias("n_rows"))
     w = Window.partitionBy(*by).orderBy("_bin")
     return agg.select(*by, F.row_number().over(w).cast("int").alias("bin_index"),
                       "mean_predicted_probability", "observed_event_rate", "n_rows")
@@ -219,7 +198,7 @@ def _reliability(binned: DataFrame, by) -> DataFrame:
 def calibration_uniform(pred: DataFrame, by=BY, n_bins: int = 10) -> DataFrame:
     """Reliability curve over equal-width bins; empty bins are dropped."""
     by = list(by)
-    return _reliability(pred.withColumn("_bin", uniform_bin(F.col(P), n_bins)), by)
+    return _reliability(score_histogram(pred, by).withColumn("_bin", uniform_bin(F.col("score"), n_bins)), by)
 
 
 def quantile_edges(pred: DataFrame, by=BY, n_bins: int = 10) -> DataFrame:
@@ -236,7 +215,7 @@ def calibration_quantile(pred: DataFrame, by=BY, n_bins: int = 10) -> DataFrame:
     """Reliability curve over score-quantile bins; tied edges give fewer bins."""
     by = list(by)
     edges = quantile_edges(pred, by, n_bins)
-    binned = pred.join(edges, on=by, how="inner").withColumn("_bin", _bin_of(F.col(P), F.col("_edges")))
+    binned = score_histogram(pred, by).join(edges, on=by, how="inner").withColumn("_bin", _bin_of(F.col("score"), F.col("_edges")))
     return _reliability(binned, by)
 
 

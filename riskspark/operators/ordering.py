@@ -22,44 +22,69 @@ def _sort_cols(order):
     return [o if isinstance(o, Column) else F.col(o) for o in order]
 
 
+def range_parted(df: DataFrame, group_cols, order, num_partitions: int | None = None) -> DataFrame:
+    """The rows range-partitioned by group and order, with their partition's number.
+
+    A reliable checkpoint in the shared checkpoint folder pins the partitions, so
+    that everything computed from them sees the same ones; a lost executor loses
+    nothing, and no cache is left behind.
+    """
+    checkpoint_root(df.sparkSession)
+    n = num_partitions or shuffle_partitions(df.sparkSession)
+    return (df.repartitionByRange(n, *[F.col(g) for g in group_cols], *_sort_cols(order))
+            .withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True))
+
+
+def _beside(rows: DataFrame, per_part: DataFrame, group_cols, columns) -> DataFrame:
+    """Add columns of a table with one row per partition and group.  The partition is part of
+    the key, so a group that holds most rows is still spread over all tasks."""
+    left, right = rows.alias("_l"), per_part.alias("_o")
+    cond = [F.col(f"_l.{_PART}") == F.col(f"_o.{_PART}")]
+    cond += [F.col(f"_l.{g}").eqNullSafe(F.col(f"_o.{g}")) for g in group_cols]
+    return left.join(right, on=cond, how="inner").select("_l.*", *[F.col(f"_o.{c}") for c in columns])
+
+
 def running_totals(df: DataFrame, group_cols, order, value_cols, prefix: str = "cum_",
-                   num_partitions: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None, total_prefix: str | None = None) -> DataFrame:
     """Add ``<prefix><v>``: the running sum of each value column within a group,
-    in the given total order, including the current row.
+    in the given total order, including the current row; with ``total_prefix``
+    also the sum over the whole group.
 
     ``order`` must make rows unique within a group (add a key as the last sort
-    column) so that the result is deterministic.
+    column) so that the result is deterministic.  Rows of :func:`range_parted`
+    keep their partitions.
     """
-    group_cols = list(group_cols)
-    order_cols = _sort_cols(order)
-    n = num_partitions or shuffle_partitions(df.sparkSession)
-    # Both the per-partition totals and the local running sums must see the
-    # same range partitions.  A reliable checkpoint in the shared checkpoint
-    # folder pins them: both branches read the stored partitions, a lost
-    # executor loses nothing, and no cache is left behind.
-    checkpoint_root(df.sparkSession)
-    ranged = (df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order_cols)
-              .withColumn(_PART, F.spark_partition_id())
-              .checkpoint(eager=True))
+    group_cols, order_cols = list(group_cols), _sort_cols(order)
+    columns = [c for c in df.columns if c != _PART]
+    ranged = df if _PART in df.columns else range_parted(df, group_cols, order_cols, num_partitions)
     local_w = (Window.partitionBy(_PART, *group_cols).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.select("*", *[F.sum(v).over(local_w).alias(f"_loc_{v}") for v in value_cols])
-    totals = ranged.groupBy(_PART, *group_cols).agg(
-        *[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
-    before_w = (Window.partitionBy(*group_cols).orderBy(_PART)
-                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(
-        _PART, *group_cols,
-        *[F.coalesce(F.sum(f"_tot_{v}").over(before_w), F.lit(0)).alias(f"_off_{v}")
-          for v in value_cols])
-    lo, off = local.alias("_l"), offsets.alias("_o")
-    cond = [F.col(f"_l.{_PART}") == F.col(f"_o.{_PART}")]
-    cond += [F.col(f"_l.{g}").eqNullSafe(F.col(f"_o.{g}")) for g in group_cols]
-    joined = lo.join(off, on=cond, how="inner")
-    return joined.select(
-        *[F.col(f"_l.{c}") for c in df.columns],
-        *[(F.col(f"_o._off_{v}") + F.col(f"_l._loc_{v}")).alias(f"{prefix}{v}")
-          for v in value_cols])
+    sums = ranged.groupBy(_PART, *group_cols).agg(*[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
+    whole_w = Window.partitionBy(*group_cols)
+    before_w = whole_w.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        _PART, *group_cols, *[F.coalesce(F.sum(f"_tot_{v}").over(before_w), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
+        *[F.sum(f"_tot_{v}").over(whole_w).alias(f"_all_{v}") for v in value_cols if total_prefix])
+    added = [c for c in offsets.columns if c.startswith(("_off_", "_all_"))]
+    return _beside(local, offsets, group_cols, added).select(
+        *columns, *[(F.col(f"_off_{v}") + F.col(f"_loc_{v}")).alias(f"{prefix}{v}") for v in value_cols],
+        *[F.col(f"_all_{v}").alias(f"{total_prefix}{v}") for v in value_cols if total_prefix])
+
+
+def with_next(ranged: DataFrame, group_cols, order, columns, prefix: str = "next_") -> DataFrame:
+    """Add the columns of the next row of the group, NULL at its end, to rows of :func:`range_parted`.
+
+    Neighbours are found within each partition; only its first row is handed to the partition before.
+    """
+    group_cols, order_cols = list(group_cols), _sort_cols(order)
+    local_w = Window.partitionBy(_PART, *group_cols).orderBy(*order_cols)
+    row = F.struct(*columns)
+    local = ranged.select("*", F.lead(row).over(local_w).alias("_next"), F.row_number().over(local_w).alias("_nth"))
+    firsts = local.where("_nth = 1").select(_PART, *group_cols, F.lead(row).over(
+        Window.partitionBy(*group_cols).orderBy(_PART)).alias("_after"))
+    found = _beside(local, firsts, group_cols, ["_after"]).withColumn("_next", F.coalesce("_next", "_after"))
+    return found.select(*ranged.columns, *[F.col(f"_next.{c}").alias(f"{prefix}{c}") for c in columns])
 
 
 def global_row_number(df: DataFrame, group_cols, order, name: str,
@@ -78,48 +103,26 @@ def exact_quantiles(long_df: DataFrame, group_cols, value_col: str, probs) -> Da
     ``long_df`` has the group columns and one numeric value column; NULL
     values are ignored.  Returns ``group_cols + [quantile, value]``; a group
     without values gets NULL.  Equal values are counted once per distinct
-    value before any shuffle, so heavy ties cost nothing extra.  Groups are
-    usually few (columns of a table, models and splits); then the table of
-    wanted ranks, groups x quantiles x 2 rows, is broadcast.
+    value before any shuffle, so heavy ties cost nothing extra.  Every range
+    partition knows how many values lie before it, so it picks the wanted order
+    statistics itself and only those rows move on.
     """
-    group_cols = list(group_cols)
+    group_cols, probs = list(group_cols), [float(q) for q in probs]
     hist = (long_df.select(*group_cols, F.col(value_col).cast("double").alias("_v"))
             .groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_cnt")))
-    groups = hist.select(*group_cols).distinct()
-    present = hist.where(F.col("_v").isNotNull())
-    cum = running_totals(present, group_cols, [F.col("_v")], ["_cnt"], prefix="_c")
-    # each distinct value occupies the 0-based ranks [_lo, _c_cnt)
-    cum = cum.withColumn("_lo", F.col("_c_cnt") - F.col("_cnt"))
-    sizes = present.groupBy(*group_cols).agg(F.sum("_cnt").alias("_n"))
-    qs = F.explode(F.array(*[F.lit(float(q)) for q in probs])).alias("quantile")
-    targets = (sizes.select("*", qs)
-               .withColumn("_pos", F.col("quantile") * (F.col("_n") - 1))
-               .withColumn("_i0", F.floor("_pos").cast("bigint"))
-               .withColumn("_i1", F.ceil("_pos").cast("bigint"))
-               .withColumn("_frac", F.col("_pos") - F.col("_i0")))
-    wanted = (targets.select(*group_cols, "quantile", F.col("_i0").alias("_idx"), F.lit(0).alias("_which"))
-              .unionByName(targets.select(*group_cols, "quantile", F.col("_i1").alias("_idx"),
-                                          F.lit(1).alias("_which"))))
-    # Without group keys the wanted ranks are at most 2 x len(probs) rows and
-    # are broadcast into a range join.  With group keys adaptive execution
-    # measures the materialised table and broadcasts it when small (the usual
-    # case: columns, models, splits), which keeps a group with many distinct
-    # values spread over all tasks; a large table falls back to a shuffle join
-    # on the group keys.
-    w = F.broadcast(wanted.alias("w")) if not group_cols else wanted.alias("w")
-    c = cum.alias("c")
-    cond = [F.col(f"w.{g}").eqNullSafe(F.col(f"c.{g}")) for g in group_cols]
-    cond += [F.col("w._idx") >= F.col("c._lo"), F.col("w._idx") < F.col("c._c_cnt")]
-    picked = (c.join(w, on=cond, how="inner")
-              .select(*[F.col(f"w.{g}").alias(g) for g in group_cols], F.col("w.quantile"),
-                      F.col("w._which"), F.col("c._v")))
-    lo = picked.where("_which = 0").select(*group_cols, "quantile", F.col("_v").alias("_v0"))
-    hi = picked.where("_which = 1").select(*group_cols, "quantile", F.col("_v").alias("_v1"))
-    out = (targets.select(*group_cols, "quantile", "_frac")
-           .join(lo, on=[*group_cols, "quantile"], how="inner")
-           .join(hi, on=[*group_cols, "quantile"], how="inner")
-           .select(*group_cols, "quantile",
-                   (F.col("_v0") + (F.col("_v1") - F.col("_v0")) * F.col("_frac")).alias("value")))
-    empty = (groups.join(sizes, on=group_cols, how="left_anti")
-             .select(*group_cols, qs, F.lit(None).cast("double").alias("value")))
-    return out.unionByName(empty)
+    # NULL sorts first and counts nothing, so it also stands for a group without values
+    counted = hist.withColumn("_cnt", F.when(F.col("_v").isNotNull(), F.col("_cnt")).otherwise(0))
+    cum = running_totals(counted, group_cols, [F.col("_v").asc_nulls_first()], ["_cnt"], prefix="_c", total_prefix="_n")
+    places = F.array(*[F.lit(q) * (F.col("_n_cnt") - 1) for q in probs])
+    ranks = F.array_distinct(F.concat(F.transform(places, lambda x: F.floor(x)), F.transform(places, lambda x: F.ceil(x))))
+    # each distinct value occupies the 0-based ranks from _c_cnt - _cnt up to _c_cnt
+    inside = F.filter(ranks, lambda r: (r >= F.col("_c_cnt") - F.col("_cnt")) & (r < F.col("_c_cnt")))
+    picked = cum.select(*group_cols, "_v", "_n_cnt", inside.alias("_ranks")).where(
+        (F.size("_ranks") > 0) | (F.col("_n_cnt") == 0)).select(*group_cols, "_v", "_n_cnt", F.explode_outer("_ranks").alias("_rank"))
+    by_group = picked.groupBy(*group_cols).agg(
+        F.max("_n_cnt").alias("_n_cnt"),
+        F.map_from_entries(F.collect_list(F.when(F.col("_rank").isNotNull(), F.struct("_rank", "_v")))).alias("_at"))
+    at = by_group.select(*group_cols, "_at", "_n_cnt", F.explode(F.array(*map(F.lit, probs))).alias("quantile")).withColumn(
+        "_place", F.col("quantile") * (F.col("_n_cnt") - 1))
+    low, high = (F.try_element_at("_at", side("_place")) for side in (F.floor, F.ceil))
+    return at.select(*group_cols, "quantile", (low + (high - low) * (F.col("_place") - F.floor("_place"))).alias("value"))

@@ -4,9 +4,9 @@ The split is stratified with exact sizes: the number of rows each class gives
 to each cut is fixed first from the class counts (largest remainder), then
 rows are ordered within their class by a seeded hash of their key and the
 first ones go to test, the next to validation.  Order and membership depend
-only on the seed and the keys, never on partitioning, and the per-class
-numbering uses the distributed row number, so a class holding most rows is
-still spread over many tasks.
+only on the seed and the keys, never on partitioning.  The place where each cut
+falls is found from histograms of the hash, so that the rows themselves are
+neither sorted nor moved.
 
 Imputation, scaling and one-hot vocabularies are fitted on training rows
 only and expressed as :class:`riskspark.operators.features.FeatureSpec`
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,19 +71,50 @@ def split_quotas(class_counts: dict, test_size: float = 0.2, val_size: float = 0
 def stratified_split(labelled: DataFrame, test_size: float = 0.2, val_size: float = 0.2, seed: int = 42,
                      key: str = "encounter_id", label: str = clinical.TARGET) -> DataFrame:
     """Add ``split`` to every labelled row: exact stratified sizes, seeded order."""
-    counts = {int(r[0]): int(r[1]) for r in labelled.groupBy(label).count().collect()}
+    rows = labelled.select(F.col(label).alias("group"), F.col(key).alias("key"), _place(seed, key).alias("place"))
+    counts = {int(r[0]): int(r[1]) for r in rows.groupBy("group").count().collect()}
     quotas = split_quotas(counts, test_size, val_size)
-    ordered = labelled.withColumn("_u", seeded_uniform_for(seed, "split", F.col(key)))
-    ranked = global_row_number(ordered, [label], [F.col("_u"), F.col(key)], "_rank")
-    test_c = F.lit(None).cast("bigint")
-    val_c = F.lit(None).cast("bigint")
-    for c, (t, v) in quotas.items():
-        test_c = F.when(F.col(label) == c, F.lit(t)).otherwise(test_c)
-        val_c = F.when(F.col(label) == c, F.lit(v)).otherwise(val_c)
-    split = (F.when(F.col("_rank") <= test_c, F.lit("test"))
-             .when(F.col("_rank") <= test_c + val_c, F.lit("validation"))
-             .otherwise(F.lit("train")))
-    return ranked.withColumn("split", split).drop("_u", "_rank")
+    ends = last_of_first(rows, {(c, name): n for c, (t, v) in quotas.items() for name, n in (("test", t), ("validation", t + v))})
+    split = F.lit("train")
+    for name in ("validation", "test"):
+        for c in quotas:
+            if (c, name) in ends:
+                place, last = ends[c, name]
+                before = (_place(seed, key) < place) | ((_place(seed, key) == place) & (F.col(key) <= F.lit(last)))
+                split = F.when((F.col(label) == c) & before, name).otherwise(split)
+    return labelled.withColumn("split", split)
+
+
+def _place(seed: int, key: str) -> Column:
+    """The row's place in the seeded order, from 0 to 2^32 - 1."""
+    return F.floor(seeded_uniform_for(seed, "split", F.col(key)) * float(1 << 32)).cast("long")
+
+
+def last_of_first(rows: DataFrame, wanted: dict) -> dict:
+    """For each (group, name) in ``wanted``: place and key of the n-th row of the group, by place and key.
+
+    Histograms of the places narrow each answer down, 65,536 cells at a time; only
+    counts and the keys at the very place sought reach the driver.  ``rows`` has
+    ``group``, ``key`` and ``place``.  A count of 0 has no answer.
+    """
+    cells = {name: (0, n) for name, n in wanted.items() if n > 0}  # cell and rank within it
+    for shift in (16, 0):
+        inside = F.lit(False)
+        for (group, _), (cell, _) in cells.items():
+            inside = inside | ((F.col("group") == group) & (F.shiftright("place", shift + 16) == cell))
+        counts = rows.where(inside).groupBy("group", F.shiftright("place", shift).alias("cell")).count().toPandas()
+        for (group, name), (cell, rank) in cells.items():
+            within = counts[(counts["group"] == group) & (counts["cell"] // 65_536 == cell)].sort_values("cell")
+            total = within["count"].cumsum()
+            at = int((total < rank).sum())
+            cells[group, name] = int(within["cell"].iloc[at]), rank - int(total.iloc[at] - within["count"].iloc[at])
+    same = F.lit(False)
+    for (group, _), (place, _) in cells.items():
+        same = same | ((F.col("group") == group) & (F.col("place") == place))
+    keys: dict = {}
+    for r in rows.where(same).collect():
+        keys.setdefault((int(r["group"]), r["place"]), []).append(r["key"])
+    return {(group, name): (place, sorted(keys[group, place])[rank - 1]) for (group, name), (place, rank) in cells.items()}
 
 
 def split_summary(split: DataFrame, label: str = clinical.TARGET) -> DataFrame:
