@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from riskspark.operators import flat_trees as ft
 from riskspark.operators import network as nn
 from riskspark.operators import training as tr
 from riskspark.operators import ranking
-from riskspark.plans import evaluation, explain, network, preprocessing, profiling, scoring, training
+from riskspark.plans import comparison, evaluation, explain, network, preprocessing, profiling, scoring, training
 
 
 @pytest.fixture(scope="module")
@@ -214,3 +213,20 @@ def test_forest_ranks_validation_rows_and_every_feature(spark, sf_mid):
     assert sorted(importance.feature_name) == sorted(r.feature_name for r in processed)
     assert importance["rank"].tolist() == list(range(1, len(importance) + 1))
     assert importance.importance.is_monotonic_decreasing and math.isclose(importance.importance.sum(), 1, rel_tol=1e-6)
+
+
+def test_all_models_are_compared_on_the_same_rows(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setitem(comparison.MODELS, "random_forest", lambda *a: training.fit_forest(*a, num_trees=10))
+    monkeypatch.setitem(comparison.MODELS, "deep_mlp", lambda *a: network.fit_network(*a, nn.NetworkConfig(max_epochs=3)))
+    monkeypatch.setattr(tr, "boosting_estimator", lambda fit=tr.boosting_estimator: fit(num_trees=5))
+    found = comparison.trained_model_comparison_job(spark, sf_small, str(tmp_path / "run")).toPandas()
+    assert len(found) == 12 and set(found.model_key) == set(comparison.MODELS)
+    assert (found.tn + found.fp + found.fn + found.tp == found.n_samples).all()
+    assert (found.groupby("split")[["n_samples", "positive_rate"]].nunique() == 1).all(axis=None)
+    labelled = scoring.distinct_encounters(spark, sf_small).where("poor_outcome is not null").count()
+    assert found.groupby("model_key").n_samples.sum().eq(labelled).all()
+    for _, rows in found.groupby("split"):
+        order = rows.sort_values(["auc", "sensitivity", "specificity", "f1", "model_key"], ascending=[False] * 4 + [True])
+        assert order.rank_within_split.tolist() == [1, 2, 3, 4]
+    best = spark.read.parquet(f"{tmp_path}/run/best_model").collect()
+    assert [(r.split, r.rank_within_split) for r in best] == [("validation", 1)]
