@@ -80,6 +80,26 @@ def strip_text(c: Column) -> Column:
     return F.regexp_replace(c, r"^[\s 　]+|[\s 　]+$", "")
 
 
+#: Cell types from the narrowest to the widest, with the texts that fit each.
+CELL_TYPES = {"boolean": r"^(?i:true|false)$", "bigint": r"^[+-]?[0-9]+$",
+              "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"}
+
+
+def cell_number(text: Column) -> Column:
+    """The number that a cell's text spells, white space around it ignored, or NULL."""
+    plain = strip_text(text)
+    return F.when(plain.rlike(CELL_TYPES["double"]), plain.try_cast("double"))
+
+
+def narrowest_type(text: Column) -> Column:
+    """Aggregate: the first type that all present cells fit - 'empty' without any, else one of CELL_TYPES or 'string'."""
+    plain, found = strip_text(text), F.when(F.count(text) == 0, "empty")
+    for name, pattern in CELL_TYPES.items():
+        fits = plain.rlike(pattern) & (plain.try_cast(name).isNotNull() if name == "bigint" else F.lit(True))
+        found = found.when(F.bool_and(F.when(text.isNotNull(), fits)), name)
+    return found.otherwise("string")
+
+
 def distinct_on(df: DataFrame, keys) -> DataFrame:
     """One row per key; used where rows equal in the key are copies."""
     return df.dropDuplicates(list(keys))
@@ -91,25 +111,29 @@ def _split(a: Column):
     return hi, a - hi
 
 
-def round_exact(c: Column, places: int) -> Column:
-    """Round to ``places`` decimals from the exact binary value, ties to even:
-    the same result as Python's ``round``.
+def nearest_units(x: Column, scale: Column) -> Column:
+    """The whole number nearest to ``x * scale``, ties to even, for positive numbers.
 
-    ``x * 10**places`` is formed without error as ``p + e`` (Dekker's exact
-    product), so a value just below a decimal half rounds down even when its
-    shortest decimal spelling ends in 5.
+    The product is formed without error as ``p + e`` (Dekker's exact product), so a
+    value just below a half rounds down even when its shortest decimal spelling ends
+    in 5.
     """
-    scale = float(10 ** places)
-    x = F.abs(c.cast("double"))
-    p = x * F.lit(scale)
+    p = x * scale
     xh, xl = _split(x)
-    sh, sl = _split(F.lit(scale))
+    sh, sl = _split(scale)
     e = xl * sl - (((p - xh * sh) - xl * sh) - xh * sl)
     q = F.floor(p)
     r = p - q
     up = (r > 0.5) | ((r == 0.5) & ((e > 0) | ((e == 0) & (F.pmod(q, F.lit(2)) == 1))))
-    k = q + F.when(up, F.lit(1)).otherwise(F.lit(0))
-    return F.when(c.isNull() | F.isnan(c), c).otherwise(F.signum(c) * (k / F.lit(scale)))
+    return q + F.when(up, F.lit(1)).otherwise(F.lit(0))
+
+
+def round_exact(c: Column, places: int) -> Column:
+    """Round to ``places`` decimals from the exact binary value, ties to even:
+    the same result as Python's ``round``."""
+    scale = F.lit(float(10 ** places))
+    k = nearest_units(F.abs(c.cast("double")), scale)
+    return F.when(c.isNull() | F.isnan(c), c).otherwise(F.signum(c) * (k / scale))
 
 
 def round_exact_sql(expr: str, places: int) -> str:

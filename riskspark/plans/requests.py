@@ -7,6 +7,8 @@ job and the streaming query.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,40 +56,63 @@ def score_request_frame(requests: DataFrame, models: RequestModels, with_feature
     return scored if with_features else scored.select(*RESULT_COLUMNS)
 
 
-def _top_contributions(scored: DataFrame, models: RequestModels, n: int = 10) -> DataFrame:
-    """Top n feature contributions of each scored record: coefficient times
+def _explanations(scored: DataFrame, models: RequestModels, n: int = 10) -> DataFrame:
+    """The n largest feature contributions of each scored record: coefficient times
     value for the logistic model, tree Shapley values for the ensembles."""
     names = [s.name for s in models.specs]
     keys = ["request_id", "record_index"]
     ok = scored.where(F.col("status") == "ok")
-    linear = ok.where(F.col("model_key") == "logistic").select(
-        *keys, F.array(*[F.lit(models.coefs.get(c, 0.0)) * F.col(c) for c in names]).alias("shap"))
-    parts = [linear]
+    parts = [ok.where(F.col("model_key") == "logistic").select(
+        *keys, F.array(*[F.lit(models.coefs.get(c, 0.0)) * F.col(c) for c in names]).alias("shap"),
+        F.array(*names).alias("feature_values"))]
     for key, ens in sorted(models.ensembles.items()):
-        arr = ts.shap_arrays(ok.where(F.col("model_key") == key), ens, names, key=keys)
-        parts.append(arr.select(*keys, "shap"))
-    allc = parts[0]
-    for part in parts[1:]:
-        allc = allc.unionByName(part)
-    items = F.transform(F.arrays_zip(F.array(*[F.lit(c) for c in names]).alias("feature"),
-                                     F.col("shap").alias("contribution")),
-                        lambda x: F.struct((-F.abs(x["contribution"])).alias("k"), x["feature"].alias("feature"),
-                                           x["contribution"].alias("contribution")))
-    top = F.transform(F.slice(F.sort_array(items), 1, n),
-                      lambda x: F.struct(x["feature"].alias("feature"), x["contribution"].alias("contribution")))
-    return allc.select(*keys, top.alias("top_factors"))
+        parts.append(ts.shap_arrays(ok.where(F.col("model_key") == key), ens, names, key=keys).select(*keys, "shap", "feature_values"))
+    largest = F.transform(F.slice(ts.ranked_items(names), 1, n), lambda x: F.struct(
+        x["rank"].alias("rank"), x["feature_name"].alias("feature_name"), x["feature_value"].alias("feature_value"),
+        x["shap_value"].alias("contribution"),
+        F.when(x["shap_value"] > 0, "increase_risk").otherwise("decrease_risk").alias("direction")))
+    return reduce(DataFrame.unionByName, parts).select(*keys, largest.alias("explanation"))
 
 
-def request_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One result per request record; writes JSON responses that carry the ten
-    largest feature contributions of each scored record."""
+def build_responses(requests: DataFrame, scored: DataFrame, models: RequestModels) -> DataFrame:
+    """One JSON response per request, with its records in order, and counts of records by risk band.
+
+    ``scored`` holds the records with their processed features.  Records that were not
+    scored carry their status and violations and an empty explanation; a request
+    without records has an empty list.
+    """
+    keys = ["request_id", "record_index"]
+    record = F.struct(
+        "record_index", "model_key", "status", "violations", F.col("predicted_probability").alias("probability"), "predicted_label",
+        "risk_level", F.coalesce("explanation", F.array().cast("array<struct<rank:int,feature_name:string,"
+                                 "feature_value:double,contribution:double,direction:string>>")).alias("explanation"))
+    counts = [F.count_if((F.col("status") == "ok") & (F.col("risk_level") == band)).alias(f"{band}_risk_count")
+              for band in ("high", "medium", "low")]
+    answered = scored.select(*RESULT_COLUMNS).join(_explanations(scored, models), keys, "left").groupBy("request_id").agg(
+        F.count("*").alias("n_records"), *counts, F.array_sort(F.collect_list(record)).alias("records"))
+    found = requests.select("request_id").join(answered, "request_id", "left")
+    return found.select(
+        "request_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in answered.columns[1:-1]],
+        F.when(F.col("records").isNull(), '{"records":[]}').otherwise(F.to_json(F.struct("records"))).alias("response"))
+
+
+def _scored_requests(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, RequestModels]:
     models = RequestModels(spark, data_dir)
-    folder = out_dir or run_folder(spark, "request_scoring")
     scored = score_request_frame(read_table(spark, data_dir, "score_requests"), models, with_features=True)
     scored.write.mode("overwrite").parquet(f"{folder}/scored")
-    stored = spark.read.parquet(f"{folder}/scored")
-    factors = _top_contributions(stored, models)
-    responses = stored.select(*RESULT_COLUMNS).join(factors, on=["request_id", "record_index"], how="left")
-    responses.select("request_id", F.to_json(F.struct(*RESULT_COLUMNS, "top_factors")).alias("response")) \
+    return spark.read.parquet(f"{folder}/scored"), models
+
+
+def request_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer every scoring request with one JSON response that explains each scored record."""
+    scored, models = _scored_requests(spark, data_dir, out_dir or run_folder(spark, "request_responses"))
+    return build_responses(read_table(spark, data_dir, "score_requests"), scored, models)
+
+
+def request_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One result per request record; writes the JSON response of each request."""
+    folder = out_dir or run_folder(spark, "request_scoring")
+    scored, models = _scored_requests(spark, data_dir, folder)
+    build_responses(read_table(spark, data_dir, "score_requests"), scored, models).select("request_id", "response") \
         .write.mode("overwrite").json(f"{folder}/responses")
-    return stored.select(*RESULT_COLUMNS)
+    return scored.select(*RESULT_COLUMNS)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.categories import canonical_admission, canonical_sex
 from riskspark.functions.clinical import LOG_BANDS, MEASUREMENTS, SERVING_BANDS
-from riskspark.functions.core import nan_to_null, seeded_uniform_for, sigmoid
+from riskspark.functions.core import array_mean, nan_to_null, safe_divide, seeded_uniform_for, sigmoid
 from riskspark.functions.text import feature_label
 from riskspark.operators import flat_trees as ft
 from riskspark.operators import scoring as sc
@@ -47,6 +47,20 @@ def derive_shock_index(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.when(stored.isNotNull() & derived.isNotNull(), stored != derived).alias("differs"))
 
 
+def safe_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum, difference, product, quotient with an error code, and mean of heart rate and systolic pressure.
+
+    A quotient by zero is 0 with code 1.  The mean is that of the values present, 0 without any.
+    """
+    a, b = (nan_to_null(F.col(c)) for c in ("heart_rate", "systolic_bp"))
+    quotient, code = safe_divide(a, b)
+    both = a.isNotNull() & b.isNotNull()
+    return distinct_encounters(spark, data_dir).select(
+        "encounter_id", (a + b).alias("total"), (a - b).alias("difference"), (a * b).alias("product"),
+        F.when(both, quotient).alias("quotient"), F.when(both, code).alias("error_code"),
+        array_mean(F.array_compact(F.array(a, b))).alias("mean_value"))
+
+
 def additive_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demonstration additive bedside score of every encounter."""
     c = distinct_encounters(spark, data_dir)
@@ -252,6 +266,15 @@ SELECT *, CASE WHEN {_nn('shock_index_stored')} IS NULL OR shock_index_derived I
   ELSE shock_index_stored <> shock_index_derived END AS differs FROM d
 """
 
+SAFE_ARITHMETIC_SQL = f"""
+WITH {_DISTINCT_COHORT}, v AS (SELECT encounter_id, {_nn('heart_rate')} AS a, {_nn('systolic_bp')} AS b FROM c)
+SELECT encounter_id, a + b AS total, a - b AS difference, a * b AS product,
+  CASE WHEN a IS NULL OR b IS NULL THEN NULL WHEN b = 0 THEN 0.0 ELSE a / b END AS quotient,
+  CASE WHEN a IS NULL OR b IS NULL THEN NULL WHEN b = 0 THEN 1 ELSE 0 END AS error_code,
+  coalesce((coalesce(a, 0) + coalesce(b, 0)) / nullif((a IS NOT NULL)::INTEGER + (b IS NOT NULL)::INTEGER, 0), 0) AS mean_value
+FROM v
+"""
+
 ADDITIVE_SCORE_SQL = f"""
 WITH {_DISTINCT_COHORT}
 SELECT encounter_id, CASE WHEN s < 0 THEN 0.0 ELSE s END AS additive_score

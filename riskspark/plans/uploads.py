@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskspark.functions.clinical import FLAGS, MEASUREMENTS
 from riskspark.operators import scoring as sc
 from riskspark.operators.features import add_features, load_feature_specs
 from riskspark.operators.ordering import global_row_number
@@ -13,6 +14,9 @@ from riskspark.session import run_folder
 from riskspark.sources import uploads as up
 from riskspark.sources.tables import read_table
 
+#: The columns that models take, in their order.
+INPUT_COLUMNS = ("age", "sex", "bmi", "admission_type", *FLAGS, *MEASUREMENTS, "shock_index")
+
 
 def upload_csv_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every data cell of every uploaded file, under its canonical column
@@ -23,6 +27,21 @@ def upload_csv_scan(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return up.cells_long(up.parse_uploads(files))
 
 
+def upload_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encoding and number of data lines of every uploaded file, and whether it is empty or damaged."""
+    return up.file_report(read_table(spark, data_dir, "upload_files"))
+
+
+def upload_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, missing cells, distinct values and value range of every column of every uploaded file."""
+    return up.column_quality(read_table(spark, data_dir, "upload_files"))
+
+
+def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every uploaded data line in the input columns of the models, in their order, as raw text."""
+    return up.conformed_rows(up.parse_uploads(read_table(spark, data_dir, "upload_files")), INPUT_COLUMNS)
+
+
 def upload_normalized_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed canonical inputs of every uploaded data line."""
     rows = up.normalized_inputs(up.parse_uploads(read_table(spark, data_dir, "upload_files")))
@@ -58,6 +77,6 @@ def upload_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.count_if(F.col("risk_group") == "medium").alias("medium"),
         F.count_if(F.col("risk_group") == "low").alias("low")).write.mode("overwrite").parquet(f"{folder}/band_counts")
     report = up.file_report(read_table(spark, data_dir, "upload_files"))
-    report.where(F.col("empty") | F.col("undecodable")).write.mode("overwrite").parquet(f"{folder}/problem_files")
+    report.where(F.col("is_empty") | ~F.col("decoded_cleanly")).write.mode("overwrite").parquet(f"{folder}/problem_files")
     return stored.select("file_id", "line_number", "study_patient_code", "predicted_probability",
                          "predicted_label", "risk_group", "risk_rank")

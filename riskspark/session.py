@@ -17,7 +17,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.legacy.javaCharsets": "true",
     "spark.ui.enabled": "false",
     "spark.driver.memory": "8g",
 }
@@ -37,7 +36,6 @@ def build_session(master: str | None = None, app_name: str = "riskspark",
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 

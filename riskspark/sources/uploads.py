@@ -15,12 +15,15 @@ tasks.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from riskspark.functions.categories import binary_flag, canonical_for, plain_number
-from riskspark.functions.clinical import FLAGS, MEASUREMENTS
-from riskspark.session import shuffle_partitions
+from riskspark.functions.clinical import FLAGS, MEASUREMENTS, PLAUSIBLE_RANGES
+from riskspark.functions.core import cell_number, narrowest_type
+from riskspark.session import ship_package, shuffle_partitions
 
 # Header aliases (exact match) and the canonical column each one names.
 HEADER_ALIASES = {
@@ -40,12 +43,17 @@ MISSING_TOKENS = ("NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "null", "NUL
 _FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
+@F.pandas_udf(StringType())
+def _from_gbk(contents: pd.Series) -> pd.Series:
+    return contents.map(lambda data: None if data is None else bytes(data).decode("gbk", "replace"))
+
+
 def decode_uploads(files: DataFrame) -> DataFrame:
-    """Add ``encoding`` ('utf-8' or 'gbk') and the decoded ``text``."""
-    files.sparkSession.conf.set("spark.sql.legacy.javaCharsets", "true")
+    """Add ``encoding`` ('utf-8' or 'gbk') and the decoded ``text``; bytes that neither fits are replaced."""
+    ship_package(files.sparkSession)
     valid = F.is_valid_utf8(F.col("content").cast("string"))
     text = F.when(valid, F.regexp_replace(F.decode("content", "UTF-8"), "^\ufeff", "")) \
-        .otherwise(F.decode("content", "GBK"))
+        .otherwise(_from_gbk(F.when(~valid, F.col("content"))))
     return files.select("*", F.when(valid, F.lit("utf-8")).otherwise(F.lit("gbk")).alias("encoding"),
                         text.alias("text"))
 
@@ -61,8 +69,7 @@ def _fields(line: Column) -> Column:
 
 
 def canonical_header(names: Column) -> Column:
-    """Alias renaming, then ``_2``, ``_3`` suffixes for repeated names; a suffix
-    that would give a name of the header or one given before is passed over."""
+    """Alias renaming, then from the left the first of ``_2``, ``_3`` ... that makes a repeated name new."""
     mapping = F.create_map(*[F.lit(x) for kv in HEADER_ALIASES.items() for x in kv])
     renamed = F.transform(names, lambda n: F.coalesce(F.try_element_at(mapping, n), n))
     nothing = F.slice(renamed, 1, 0)
@@ -70,19 +77,23 @@ def canonical_header(names: Column) -> Column:
     def add(given: Column, name: Column) -> Column:
         numbered = F.transform(F.sequence(F.lit(2), F.size(renamed) + 2),
                                lambda k: F.concat(name, F.lit("_"), k.cast("string")))
-        free = F.element_at(F.array_except(numbered, F.concat(given, renamed)), 1)
+        free = F.element_at(F.array_except(numbered, given), 1)
         return F.concat(given, F.array(F.when(F.array_contains(given, name), free).otherwise(name)))
 
     return F.aggregate(renamed, nothing, add)
 
 
-def parse_uploads(files: DataFrame) -> DataFrame:
-    """One row per data line: file_id, line_number (from 1), cells map."""
-    decoded = decode_uploads(files)
+def _headers(files: DataFrame) -> DataFrame:
+    """Per file: canonical header (``_header``) and non-empty data lines (``_data``)."""
     lines = F.filter(F.split(F.col("text"), "\r?\n"), lambda s: s != "")
-    per_file = decoded.select("file_id", lines.alias("_lines")).select(
+    return decode_uploads(files).select("file_id", lines.alias("_lines")).select(
         "file_id", canonical_header(_fields(F.try_element_at("_lines", F.lit(1)))).alias("_header"),
         F.slice("_lines", F.lit(2), F.size("_lines")).alias("_data"))
+
+
+def parse_uploads(files: DataFrame) -> DataFrame:
+    """One row per data line: file_id, line_number (from 1), cells map."""
+    per_file = _headers(files)
     # The outer explode keeps Spark from inferring a non-empty filter that it
     # would push below the projection, decoding every file again; header-only
     # files give a NULL position and are dropped, as a plain explode would.
@@ -99,15 +110,46 @@ def parse_uploads(files: DataFrame) -> DataFrame:
 
 
 def file_report(files: DataFrame) -> DataFrame:
-    """Per file: the encoding used, the number of data lines, and whether it
-    is empty (header only) or did not decode cleanly."""
+    """Per file: the encoding used, the number of data lines, whether there are none,
+    and whether all bytes could be decoded."""
     decoded = decode_uploads(files)
     lines = F.filter(F.split(F.col("text"), "\r?\n"), lambda s: s != "")
+    marked = F.hex(F.substring("content", 1, 3)) == "EFBBBF"
+    n = F.greatest(F.size(lines) - 1, F.lit(0)).cast("long")
     return decoded.select(
-        "file_id", "file_name", "encoding",
-        F.greatest(F.size(lines) - 1, F.lit(0)).alias("n_data_lines"),
-        (F.size(lines) <= 1).alias("empty"),
-        F.col("text").contains("\ufffd").alias("undecodable"))
+        "file_id", "file_name",
+        F.when((F.col("encoding") == "utf-8") & marked, "utf-8-sig").otherwise(F.col("encoding")).alias("encoding"),
+        n.alias("n_data_lines"), (n == 0).alias("is_empty"),
+        ((F.col("encoding") == "utf-8") | ~F.col("text").contains("\ufffd")).alias("decoded_cleanly"))
+
+
+def column_quality(files: DataFrame) -> DataFrame:
+    """Per file and header column: missing and distinct cells, the narrowest type that fits
+    them, and the range of their numbers against the plausible one."""
+    per_file = _headers(files)
+    columns = per_file.select("file_id", F.size("_data").cast("long").alias("n_rows"),
+                              F.posexplode("_header").alias("_pos", "column_name"))
+    number = cell_number(F.col("value"))
+    bounds = F.create_map(*[x for c, (low, high) in PLAUSIBLE_RANGES.items()
+                            for x in (F.lit(c), F.array(F.lit(float(low)), F.lit(float(high))))])
+    limits = F.try_element_at(bounds, F.col("column_name"))
+    found = cells_long(parse_uploads(files)).groupBy("file_id", "column_name").agg(
+        F.count("value").alias("present"), F.count_distinct("value").alias("unique_count"),
+        narrowest_type(F.col("value")).alias("inferred_type"), F.count(number).alias("number_count"),
+        F.min(number).alias("min_value"), F.max(number).alias("max_value"), F.avg(number).alias("mean_value"),
+        F.count_if((number < limits[0]) | (number > limits[1])).alias("outside"))
+    none = F.lit(0).cast("long")
+    return columns.join(found, ["file_id", "column_name"], "left").select(
+        "file_id", (F.col("_pos") + 1).cast("long").alias("column_position"), "column_name", "n_rows",
+        (F.col("n_rows") - F.coalesce("present", none)).alias("missing_count"), F.coalesce("unique_count", none).alias("unique_count"),
+        F.coalesce("inferred_type", F.lit("empty")).alias("inferred_type"), F.coalesce("number_count", none).alias("number_count"),
+        "min_value", "max_value", "mean_value",
+        F.when(limits.isNotNull(), F.coalesce("outside", none)).alias("out_of_range_count"))
+
+
+def conformed_rows(parsed: DataFrame, columns) -> DataFrame:
+    """Every data line with just these columns, as unchanged text; NULL where a file has no such column."""
+    return parsed.select("file_id", "line_number", *[F.try_element_at("cells", F.lit(c)).alias(c) for c in columns])
 
 
 def cells_long(parsed: DataFrame) -> DataFrame:

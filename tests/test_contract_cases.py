@@ -16,7 +16,7 @@ def test_repeated_headers_take_free_suffixes_and_stop_no_other_file(spark):
         [(1, "a.csv", "utf-8", bytearray(b"age,age,age_2\n1,2,3\n")), (2, "b.csv", "utf-8", bytearray(b"age,bmi\n4,5\n"))],
         "file_id long, file_name string, encoding_hint string, content binary")
     cells = {r["file_id"]: r["cells"] for r in parse_uploads(files).collect()}
-    assert cells == {1: {"age": "1", "age_3": "2", "age_2": "3"}, 2: {"age": "4", "bmi": "5"}}
+    assert cells == {1: {"age": "1", "age_2": "2", "age_2_2": "3"}, 2: {"age": "4", "bmi": "5"}}
 
 
 def test_probability_text_rounds_the_exact_value(spark):
@@ -25,6 +25,13 @@ def test_probability_text_rounds_the_exact_value(spark):
     assert got == ["" if v is None else f"{v:.4f}" for v in values]
 
 
+def test_tiny_probabilities_round_the_exact_value(spark):
+    values = [1.015e-05, 9.995e-05, 9.996e-05, 9.994e-05, 1e-05, 1e-07, 9.999e-09, 3.1e-05, -2.345e-06, 1.005e-19, 4.9e-324]
+    values += [(k + 0.5) * 1e-7 for k in range(100, 990, 7)] + [(k + 0.5) * 1e-12 for k in range(100, 990, 7)]
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "p double").select(probability_text(F.col("p"))).collect()]
+    assert got[:10] + got[11:] == [f"{v:.2e}" for v in values[:10] + values[11:]] and got[10].endswith("e-324")
+
+
 def test_signed_zeros_are_one_value(spark):
     rows = spark.createDataFrame([(0.0,), (-0.0,), (1.0,)], "x double")
     assert variable_types(rows).first()["unique_count"] == 2

@@ -41,18 +41,41 @@ def test_mixed_encodings(spark):
     assert rows["b.csv"].encoding == "gbk" and "女" in rows["b.csv"].text
 
 
-def test_prediction_partitions_round_trip(spark):
-    folder = tempfile.mkdtemp(prefix="pred-")
-    pred = spark.createDataFrame([("m1", "test", 1, 0, 0.2, 0), ("m2", "train", 2, 1, 0.9, 1)],
-                                 "model_key string, split string, row_id long, true_label int, "
-                                 "predicted_probability double, predicted_label int")
-    files.write_predictions(pred, folder)
-    back = files.scan_predictions(spark, folder)
-    assert sorted((r.model_key, r.split, r.row_id) for r in back.collect()) == [("m1", "test", 1), ("m2", "train", 2)]
-    assert all("model_key=" in r.source_file for r in back.collect())
-    assert files.read_split(spark, folder, "test").count() == 1
-    with pytest.raises(Exception):
-        files.scan_predictions(spark, tempfile.mkdtemp(prefix="none-"))
+def test_csv_types_are_inferred_after_missing_tokens(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("n,x,flag,text,none,big\n1,N/A,true,a,,1\nNaN, 2.5,FALSE,1,-nan,99999999999999999999\n-7,1e3,null,,NA,2\n")
+    found = files.read_csv(spark, str(tmp_path / "t.csv"))
+    assert dict(found.dtypes) == {"n": "bigint", "x": "double", "flag": "boolean", "text": "string", "none": "string", "big": "double"}
+    assert [tuple(r)[:4] for r in found.collect()] == [(1, None, True, "a"), (None, 2.5, False, "1"), (-7, 1000.0, None, None)]
+
+
+PREDICTIONS = "model_key string, split string, row_id long, true_label int, predicted_probability double, predicted_label int"
+
+
+def test_prediction_files_round_trip(spark, tmp_path):
+    names = ["01", "1", "Model A ", "模型", "a=b/c%41", "true", "2024-01-01"]
+    rows = [(m, s, k, k % 2, 0.1 + k / 3, 1) for k, (m, s) in enumerate((m, s) for m in names for s in ("test", "Tést"))]
+    stored = spark.createDataFrame(rows + rows[:2], PREDICTIONS)
+    files.write_predictions(stored, str(tmp_path / "all"))
+    assert sorted(map(tuple, files.scan_predictions(spark, str(tmp_path / "all")).collect())) == sorted(rows + rows[:2])
+
+
+def test_every_prediction_file_needs_its_columns(spark, tmp_path):
+    folder = tmp_path / "model_key=m" / "split=test"
+    folder.mkdir(parents=True)
+    with pytest.raises(ValueError, match="no prediction files"):
+        files.scan_predictions(spark, str(tmp_path))
+    (folder / "a.csv").write_text("row_id,true_label,predicted_probability,predicted_label\n1,0,0.25,0\n")
+    (folder / "b.csv").write_text("predicted_label,note,true_label,predicted_probability\n1,x,1,0.75\n")
+    found = {(r.row_id, r.true_label, r.predicted_probability, r.note) for r in files.scan_predictions(spark, str(tmp_path)).collect()}
+    assert found == {(1, 0, 0.25, None), (None, 1, 0.75, "x")}
+    (folder / "c.csv").write_text("row_id,true_label,predicted_probability\n1,0,0.25\n")
+    with pytest.raises(ValueError, match="predicted_label"):
+        files.scan_predictions(spark, str(tmp_path))
+
+
+def test_split_folders_are_read_alone(spark, tmp_path):
+    spark.createDataFrame([(1, "test"), (2, "train")], "x int, split string").write.partitionBy("split").parquet(f"{tmp_path}/f")
+    assert [r.x for r in files.read_split(spark, f"{tmp_path}/f", "test").collect()] == [1]
 
 
 def test_safe_arithmetic_and_conform(spark):

@@ -55,7 +55,7 @@ def test_upload_cells_match_python_csv(spark):
                 expected.append((fid, i, n, None if v in ("", *up.MISSING_TOKENS) else v))
     assert got == sorted(expected)
     report = {r.file_id: r for r in up.file_report(_files(spark, contents)).collect()}
-    assert report[2].encoding == "gbk" and report[3].empty and report[1].n_data_lines == 2
+    assert report[2].encoding == "gbk" and report[3].is_empty and report[1].n_data_lines == 2
 
 
 def test_upload_normalisation(spark):
@@ -243,7 +243,45 @@ def test_payloads_and_files_are_parsed_once(spark):
     files = _files(spark, ["age,sex\n61,male\n".encode("utf-8")])
     plan = up.parse_uploads(files)._jdf.queryExecution().executedPlan().toString()
     # the UTF-8 and GBK branches of one decoding projection, nothing more
-    assert plan.count("StringDecode.decode(") == 2
+    assert plan.count("StringDecode.decode(") == 1 and plan.count("ArrowEvalPython") == 1
     # lines are split into cells once, after the shuffle that spreads them
     plan = up.cells_long(up.parse_uploads(files))._jdf.queryExecution().executedPlan().toString()
     assert "size(map_from_arrays" not in plan
+
+
+def test_responses_explain_every_scored_record(spark, sf_small):
+    found = {r.request_id: r for r in rq_jobs.request_responses(spark, sf_small).collect()}
+    expected = {}
+    for r in rq_jobs.request_scoring_job(spark, sf_small).collect():
+        expected.setdefault(r.request_id, []).append(r)
+    requests = {r.request_id for r in spark.read.parquet(f"{sf_small}/score_requests.parquet").collect()}
+    assert set(found) == requests
+    for request_id, response in found.items():
+        records = json.loads(response.response)["records"]
+        results = sorted(expected.get(request_id, []), key=lambda r: r.record_index)
+        assert response.n_records == len(results) == len(records)
+        for band in ("high", "medium", "low"):
+            assert response[f"{band}_risk_count"] == sum(r.risk_level == band for r in results)
+        for record, result in zip(records, results):
+            assert (record["record_index"], record["status"], record.get("model_key")) == (result.record_index, result.status, result.model_key)
+            assert record.get("probability") == pytest.approx(result.predicted_probability)
+            sizes = [abs(x["contribution"]) for x in record["explanation"]]
+            assert len(sizes) == (10 if result.status == "ok" else 0) and sizes == sorted(sizes, reverse=True)
+            assert all(x["direction"] == ("increase_risk" if x["contribution"] > 0 else "decrease_risk") for x in record["explanation"])
+
+
+def test_upload_quality_and_conformed_rows(spark):
+    contents = {1: b"age,BMI,note\r\n 60 ,NA,true\n200,1e1,FALSE\n\n61,30,true\n", 2: "\ufeff年龄,age\n".encode(), 3: b"", 4: "年龄\n男\n".encode("gbk"),
+                5: b"age\n\xff\xff\n"}
+    uploads = spark.createDataFrame([(k, f"{k}.csv", None, bytearray(c)) for k, c in contents.items()],
+                                    "file_id long, file_name string, encoding_hint string, content binary")
+    report = {r.file_id: tuple(r)[2:] for r in up.file_report(uploads).collect()}
+    assert report == {1: ("utf-8", 3, False, True), 2: ("utf-8-sig", 0, True, True), 3: ("utf-8", 0, True, True),
+                      4: ("gbk", 1, False, True), 5: ("gbk", 1, False, False)}
+    quality = {(r.file_id, r.column_name): tuple(r)[3:] for r in up.column_quality(uploads).collect()}
+    assert quality[1, "age"] == (3, 0, 3, "bigint", 3, 60.0, 200.0, 107.0, 1)
+    assert quality[1, "bmi"] == (3, 1, 2, "double", 2, 10.0, 30.0, 20.0, 0)
+    assert quality[1, "note"] == (3, 0, 2, "boolean", 0, None, None, None, None)
+    assert quality[2, "age_2"] == (0, 0, 0, "empty", 0, None, None, None, None)
+    rows = up.conformed_rows(up.parse_uploads(uploads), ["lactate", "bmi", "age"]).where("file_id = 1").orderBy("line_number").collect()
+    assert [tuple(r) for r in rows] == [(1, 1, None, None, " 60 "), (1, 2, None, "1e1", "200"), (1, 3, None, "30", "61")]
