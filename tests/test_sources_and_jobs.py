@@ -18,6 +18,7 @@ from riskspark.plans import training as training_jobs
 from riskspark.session import run_folder
 from riskspark.sources import requests as rq
 from riskspark.sources import uploads as up
+from riskspark.sources.growing import GrowingTable
 from riskspark.streaming import jobs as stream_jobs
 
 
@@ -144,10 +145,27 @@ def test_store_load_is_idempotent_and_log_appends(spark, sf_small):
     first = store_jobs.store_load_job(spark, sf_small, store_dir=folder).count()
     assert first > 0
     assert store_jobs.store_load_job(spark, sf_small, store_dir=folder).count() == 0
-    before = spark.read.parquet(f"{folder}/prediction_log").agg(F.max("prediction_id")).collect()[0][0]
-    added = store_jobs.log_batch_predictions(spark, sf_small, store_dir=folder)
-    ids = sorted(r.prediction_id for r in added.collect())
-    assert ids[0] == before + 1 and ids == list(range(before + 1, before + 1 + len(ids)))
+    log = store_jobs.stored_table(spark, folder, "prediction_log")
+    before, rows = log.read().agg(F.max("prediction_id")).first()[0], log.read().count()
+    added = sorted(store_jobs.log_batch_predictions(spark, sf_small, store_dir=folder, batch="monday").collect())
+    assert [r.prediction_id for r in added] == list(range(before + 1, before + 1 + len(added)))
+    assert sorted(store_jobs.log_batch_predictions(spark, sf_small, store_dir=folder, batch="monday").collect()) == added
+    assert log.read().count() == log.n_rows() == rows + len(added)
+    assert store_jobs.log_batch_predictions(spark, sf_small, store_dir=folder).agg(F.min("prediction_id")).first()[0] == before + 1 + len(added)
+    counts = {r.table_name: r.n_rows for r in store_jobs.store_row_counts(spark, folder).collect()}
+    assert counts["patients"] == spark.read.parquet(f"{sf_small}/patients.parquet").count() + first
+
+
+def test_only_committed_batches_are_read(spark, tmp_path):
+    table = GrowingTable(spark, f"{tmp_path}/t", "id bigint, x string", "id")
+    table.start()
+    assert table.read().count() == table.last_id() == 0
+    table.append(spark.createDataFrame([(1, "a"), (7, "b")], table.schema), "one")
+    spark.createDataFrame([(9, "lost")], table.schema).write.parquet(f"{tmp_path}/t/batches/interrupted")
+    assert (table.read().count(), table.last_id()) == (2, 7)
+    assert table.append(spark.createDataFrame([(8, "c")], table.schema), "one").count() == 2
+    assert table.append(spark.createDataFrame([(8, "c")], table.schema), "two").collect() == [(8, "c")]
+    assert (table.read().count(), table.last_id(), table.n_rows()) == (3, 8, 3)
 
 
 def test_logistic_training_matches_newton_solution(spark, sf_small):
