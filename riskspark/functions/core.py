@@ -168,3 +168,8 @@ def array_mean(values: Column) -> Column:
                         lambda acc, x: acc + x.cast("double"))
     n = F.size(F.coalesce(values, F.array().cast("array<double>")))
     return F.when(n == 0, F.lit(0.0)).otherwise(total / n)
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

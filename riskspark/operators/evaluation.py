@@ -46,7 +46,7 @@ def score_histogram(pred: DataFrame, by=BY) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
 
 
-def _descending_cumulative(hist: DataFrame, by) -> DataFrame:
+def descending_cumulative(hist: DataFrame, by) -> DataFrame:
     """Running positive, negative and row counts over scores, highest first (``cum_``), and
     those of the whole group (``all_``)."""
     return running_totals(hist, by, [F.col("score").desc()], ["pos", "neg", "rows"], total_prefix="all_")
@@ -74,7 +74,7 @@ def roc_auc(pred: DataFrame, by=BY) -> DataFrame:
     """Area under the ROC curve with ties counted half; 0.5 with one class."""
     by = list(by)
     hist = score_histogram(pred, by)
-    cum = _descending_cumulative(hist, by)
+    cum = descending_cumulative(hist, by)
     # positives scoring strictly higher than this score, plus half the tied ones
     part = cum.groupBy(*by).agg(
         F.sum(F.col("neg").cast("double") * ((F.col("cum_pos") - F.col("pos")).cast("double")
@@ -86,6 +86,25 @@ def roc_auc(pred: DataFrame, by=BY) -> DataFrame:
     return part.select(*by, auc.alias("auc"), "n_positive", "n_negative")
 
 
+def performance(pred: DataFrame, by=BY) -> DataFrame:
+    """Size, calibration and discrimination of each group from one score histogram:
+    ``n_samples, n_positive, mean_probability, brier_score, auc, sensitivity, specificity``
+    (positive at 0.5 or more; ties count half; 0.5 as the area of a single class)."""
+    by = list(by)
+    score, pos, neg = F.col("score"), F.col("pos"), F.col("neg")
+    sums = descending_cumulative(score_histogram(pred, by), by).groupBy(*by).agg(
+        F.sum("rows").alias("n_samples"), F.sum(pos).alias("n_positive"), F.sum(neg).alias("_n"),
+        F.sum(score * F.col("rows")).alias("_p"), F.sum(pos * (score - 1) * (score - 1) + neg * score * score).alias("_b"),
+        F.sum(neg.cast("double") * (F.col("cum_pos") - pos * 0.5)).alias("_won"),
+        F.sum(F.when(score >= 0.5, pos).otherwise(0)).alias("_tp"), F.sum(F.when(score < 0.5, neg).otherwise(0)).alias("_tn"))
+    n, positive = F.col("n_samples"), F.col("n_positive")
+    auc = F.try_divide(F.col("_won"), positive.cast("double") * F.col("_n"))
+    return sums.select(
+        *by, "n_samples", "n_positive", (F.col("_p") / n).alias("mean_probability"), (F.col("_b") / n).alias("brier_score"),
+        F.coalesce(auc, F.lit(0.5)).alias("auc"), safe_ratio(F.col("_tp"), positive).alias("sensitivity"),
+        safe_ratio(F.col("_tn"), F.col("_n")).alias("specificity"))
+
+
 def classification_metrics(pred: DataFrame, by=BY, threshold: float = 0.5) -> DataFrame:
     """Threshold metrics (positive when probability >= threshold) and AUC."""
     by = list(by)
@@ -151,7 +170,7 @@ def average_precision(pred: DataFrame, by=BY) -> DataFrame:
     """Step-wise area under the precision-recall curve; NULL without positives."""
     by = list(by)
     hist = score_histogram(pred, by)
-    cum = _descending_cumulative(hist, by)
+    cum = descending_cumulative(hist, by)
     agg = cum.groupBy(*by).agg(
         F.sum(F.col("pos") * (F.col("cum_pos") / F.col("cum_rows"))).alias("_s"),
         F.sum("pos").alias("_P"))

@@ -19,6 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskspark.functions.core import utc_day
 from riskspark.operators import stored_network as sn
 from riskspark.operators.features import add_features, load_feature_specs
 from riskspark.operators.scoring import risk_band
@@ -126,11 +127,6 @@ def network_stream_scoring(spark: SparkSession, data_dir: str, out_dir: str | No
     return bands.join(counts, "risk_level", "left").select("risk_level", F.coalesce("n_encounters", F.lit(0)).cast("long").alias("n_encounters"))
 
 
-def utc_day(ts):
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def daily_log_counts(log: DataFrame) -> DataFrame:
     """Per model and UTC day of prediction: predictions, high-risk ones and
     the mean of valid probabilities (works on a batch or a streaming frame)."""
