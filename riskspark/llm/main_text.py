@@ -14,6 +14,7 @@ these, yet holds the page's article, stays.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -30,9 +31,11 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol option p pre
     section summary table tbody td tfoot th thead title tr ul""".split())
 REGIONS = frozenset("article main section div body td".split())
-DROPPED_TAGS = frozenset("""aside button canvas dialog footer form head iframe menu nav noscript object
+DROPPED_TAGS = frozenset("""aside button canvas dialog footer head iframe menu nav noscript object
     script select style svg template textarea""".split())
 DROPPED_ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search".split())
+#: Elements that hold running text; a longer name like "market-share" says nothing about them.
+TEXT_TAGS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 p pre td".split())
 #: Words of a class or id that mark page furniture.
 DROPPED_NAMES = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments
     consent cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice
@@ -65,7 +68,9 @@ class LineParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, bool, int]] = []  # tag, dropped, region
+        self.stack: list[tuple[str, bool, int, bool]] = []  # tag, dropped, region, inside an article
+        self.open = Counter()  # tags in the stack
+        self.blocks: list[int] = []  # places of block elements in the stack
         self.parents = [-1]  # of regions; 0 is the page
         self.tags_of_region = ["html"]
         self.furniture = {}  # regions that are named like furniture, and how
@@ -81,24 +86,23 @@ class LineParser(HTMLParser):
         self.text, self.tags = [], 0
 
     def pop_to(self, depth: int) -> None:
-        if any(tag in BLOCKS for tag, _, _ in self.stack[depth:]):
+        closed = [element[0] for element in self.stack[depth:]]
+        if self.blocks and self.blocks[-1] >= depth:
             before = len(self.lines)
             self.end_line()
-            if len(self.lines) > before and any(tag == "h1" for tag, _, _ in self.stack[depth:]):
+            if len(self.lines) > before and "h1" in closed:
                 self.headings.add(before)
+            while self.blocks and self.blocks[-1] >= depth:
+                self.blocks.pop()
+        self.open.subtract(closed)
         del self.stack[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        for depth in range(len(self.stack) - 1, -1, -1):
-            above = self.stack[depth][0]
-            if tag in CLOSED_BY_NEXT.get(above, ()):
-                self.pop_to(depth)
-                break
-            if above in BLOCKS:
-                break
+        if self.blocks and tag in CLOSED_BY_NEXT.get(self.stack[self.blocks[-1]][0], ()):
+            self.pop_to(self.blocks[-1])
         if tag in BLOCKS:
             self.end_line()
-        dropped, region = (self.stack[-1][1], self.stack[-1][2]) if self.stack else (False, 0)
+        _, dropped, region, in_article = self.stack[-1] if self.stack else ("", False, 0, False)
         if not dropped:
             self.tags += 1
         if tag in VOID:
@@ -107,19 +111,25 @@ class LineParser(HTMLParser):
             return
         named_like = ""
         if not dropped and tag not in ("html", "body"):
-            in_article = any(t in ("article", "main") for t, _, _ in self.stack)
             named = dict(attrs)
             dropped = (tag in DROPPED_TAGS or tag == "header" and not in_article or "hidden" in named
                        or (named.get("role") or "").lower() in DROPPED_ROLES)
             if tag not in ("article", "main"):
                 named_like = furniture_name(f"{named.get('class') or ''} {named.get('id') or ''}", in_article)
+                if tag == "form":
+                    named_like = "part"  # some sites wrap the whole page in one
+                elif named_like == "part" and tag in TEXT_TAGS:
+                    named_like = ""
         if (tag in REGIONS or named_like) and not dropped:
             self.parents.append(region)
             self.tags_of_region.append(tag)
             region = len(self.parents) - 1
             if named_like:
                 self.furniture[region] = named_like
-        self.stack.append((tag, dropped, region))
+        if tag in BLOCKS:
+            self.blocks.append(len(self.stack))
+        self.open[tag] += 1
+        self.stack.append((tag, dropped, region, in_article or tag in ("article", "main")))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -127,6 +137,8 @@ class LineParser(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.open[tag]:
+            return
         for depth in range(len(self.stack) - 1, -1, -1):
             if self.stack[depth][0] == tag:
                 if not self.stack[depth][1]:
@@ -180,12 +192,14 @@ def without_furniture(parser: LineParser, paths: list[list[int]]) -> list[int]:
 
 
 def content_regions(parser: LineParser, lines: list[int], paths: list[list[int]]) -> set[int]:
-    """The articles that hold clusters or, without article tags, the smallest region around all clusters."""
+    """The articles that hold clusters, with those beside them, or, without article tags, the smallest region
+    around all clusters."""
     inside = content_lines([parser.lines[k] for k in lines])
     held = [paths[k] for k, high in zip(lines, inside) if high or k in parser.headings]
     articles = {next((r for r in path if parser.tags_of_region[r] in ("article", "main")), None) for path in held}
     if articles := articles - {None}:
-        return articles
+        around = {parser.parents[r] for r in articles}
+        return {r for r, tag in enumerate(parser.tags_of_region) if r in articles or tag == "article" and parser.parents[r] in around}
     shared = 0
     for level in zip(*held):
         if len(set(level)) > 1:

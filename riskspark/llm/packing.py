@@ -192,5 +192,6 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 1, limits
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as training sequences of at most 2048 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+    """All documents as training sequences of at most 2048 tokens, however short they are."""
+    limits = Limits(segments=Limits.tokens)
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"), limits=limits)

@@ -56,7 +56,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        #: Strings that are single ids wherever they stand; texts that hold one are encoded whole.
+        self.controls = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.mark, self.mark_id = next(
             ((mark, ids[0]) for mark in MARKS if len(ids := self.tokenizer.encode(mark, add_special_tokens=False).ids) == 1),
             (None, None))
@@ -100,6 +101,8 @@ class WordEncoder:
     def look_up(self, text: str) -> bytes:
         if not text:
             return b""
+        if any(control in text for control in self.controls):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         head, *words = text.split(" ")
         try:
             return self.first[head] + b"".join(map(self.later.__getitem__, words))

@@ -109,7 +109,6 @@ def test_words_encode_like_whole_texts(name):
     parts = ["a", "b", " ", "  ", "\n", "'s", "é", "1", "!", "<|endoftext|>", "\x1c", "́", "Σ", "."]
     texts = ["".join(pick.choice(parts) for _ in range(pick.randint(0, 20))) for _ in range(2000)]
     whole = Tokenizer.from_file(tokenizer_path(name))
-    whole.encode_special_tokens = True
     expected = [np.array(e.ids, "<u4").tobytes() for e in whole.encode_batch(texts, add_special_tokens=False)]
     assert encoder(tokenizer_path(name)).encode(texts) == expected
 
@@ -140,6 +139,29 @@ def test_sequences_keep_every_limit_and_id(documents):
     assert sum(r.length for r in found) == sum(r.doc_tokens for r in found if r.start == 0)
 
 
+def test_every_packed_id_is_in_one_place(spark, documents):
+    short = spark.createDataFrame([(1000 + k, prose(k, k % 9), "") for k in range(6000)], "doc_id long, text string, kept string")
+    path = tokenizer_path("word_bpe_49k.json")
+    frame = documents.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(short).coalesce(2)
+    found = packing.pack_documents(frame, path, limits=packing.Limits(segments=2048)).collect()
+    whole = Tokenizer.from_file(path)
+    ids = {i: np.array([*whole.encode(t, add_special_tokens=False).ids, 1], "<u4") for i, t in rows_of(frame)}
+    pieces, sequences = {}, {}
+    for r in found:
+        assert r.doc_tokens == len(ids[r.doc_id]) and r.ids_crc32 == zlib.crc32(ids[r.doc_id][r.start:r.start + r.length].tobytes())
+        pieces.setdefault(r.doc_id, []).append((r.start, r.length))
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for parts, size in [(pieces[i], len(x)) for i, x in ids.items()] + [(s, None) for s in sequences.values()]:
+        end = 0
+        for start, length in sorted(parts):
+            assert start == end and length > 0
+            end += length
+        assert end <= 2048 if size is None else end == size
+    lengths = [sum(n for _, n in s) for s in sequences.values()]
+    padded = sum(n if n & (n - 1) == 0 else 2048 for n in lengths)
+    assert sum(lengths) > 0.95 * padded
+
+
 def test_chats_come_back_whole(spark):
     texts = ["</s>[INST] ok [/INST]", "<<end>>\n<user>", "\\l\\b<", "", None]
     rows = [(1, k, "assistant" if k % 2 else "user", t) for k, t in enumerate(texts)] + [(2, 0, None, "x"), (3, 0, "user", "a"), (3, 1, "assistant", "b")]
@@ -173,6 +195,28 @@ def test_all_parts_of_an_article_stay():
     assert main_text.extract(several) == f"{first}\n{second}"
 
 
+def test_longer_names_forms_and_short_articles_stay():
+    text = prose(54, 80)
+    named = f"<article><p class='market-share'>Sales rose.</p><p>{text}</p><p id='notice-period'>Three months.</p></article>"
+    assert main_text.extract(f"<div class='menu'>Menu</div>{named}") == f"Sales rose.\n{text}\nThree months."
+    several = f"<article><p>{text}</p></article><article><p>Short.</p></article><article><p>{prose(55, 80)}</p></article>"
+    assert main_text.extract(several) == f"{text}\nShort.\n{prose(55, 80)}"
+    for inner in (f"<article><p>{text}</p></article>", f"<div><p>{text}</p></div>"):
+        page = f"<form id='aspnet'><div class='nav'><a>Home</a></div>{inner}<div class='footer'>Foot</div></form>"
+        assert main_text.extract(page) == text
+    assert main_text.extract(f"<article><p>{text}</p><form><label>Name</label><input></form></article>") == text
+
+
+def test_pages_with_many_open_tags_take_linear_time():
+    assert main_text.extract("<article>" + "<b>x " * 60_000 + "</i>" * 60_000).split() == ["x"] * 60_000
+
+
+def test_main_text_of_a_table(spark):
+    frame = spark.createDataFrame([(1, "<p>Hello there", "old"), (2, None, "old")], "page_id long, html string, text string")
+    assert {r.page_id: r.text for r in main_text.extract_main_text(frame).collect()} == {1: "Hello there", 2: ""}
+    assert main_text.extract_main_text(frame.limit(0)).count() == 0
+
+
 def test_benchmark_items_are_found(spark, nothing):
     item = prose(21, 40)
     changed = " ".join("other" if k % 9 == 4 else w for k, w in enumerate(item.split()))
