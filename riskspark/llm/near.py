@@ -27,6 +27,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 32, 7
 REGISTERS = BANDS * BAND_ROWS
+#: Parsed texts that a task keeps while it compares pairs.
+REMEMBERED_BYTES = 32 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -133,13 +135,17 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Similarity of each pair of texts; rows of another text under the same id are left out."""
     known: dict[tuple[int, int], tuple] = {}
+    size = 0
 
     def parsed(doc_id: int, digest: int, text: pa.StringScalar) -> tuple | None:
+        nonlocal size
         if (doc_id, digest) not in known:
             text_of, found, weights = weighted_shingles([text.as_py()])
             same = int(digests(text_of, found, weights, 1)[0, 0].view(np.int64)) == digest
-            if len(known) >= 4000:
+            if size > REMEMBERED_BYTES:
                 known.clear()
+                size = 0
+            size += found.nbytes + weights.nbytes
             known[doc_id, digest] = (found, weights) if same else None
         return known[doc_id, digest]
 
