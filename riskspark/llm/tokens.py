@@ -36,7 +36,7 @@ class OddSpacing(Exception):
 
 
 class Pieces(dict):
-    """Ids by word; looking up an unknown word notes it."""
+    """Ids by word; looking up an unknown word notes it, with no ids until it is learned."""
 
     def __init__(self, before: str = "", strict: bool = True) -> None:
         self.before, self.strict, self.unknown = before, strict, []
@@ -45,6 +45,7 @@ class Pieces(dict):
         if self.strict and (not word or word[0].isspace() or word[-1].isspace()):
             raise OddSpacing
         self.unknown.append(word)
+        self[word] = b""
         return b""
 
 
@@ -91,7 +92,7 @@ class WordEncoder:
         """Encode the words noted as unknown; False if there were none."""
         learned = False
         for known in (self.first, self.later, self.any):
-            words, known.unknown = [known.before + w for w in dict.fromkeys(known.unknown)], []
+            words, known.unknown = [known.before + w for w in known.unknown], []
             for word, ids in (self.encode_runs if known.strict else self.encode_alone)(words):
                 known[word[len(known.before):]] = ids
                 self.size += len(word) + len(ids) + 180
