@@ -66,13 +66,13 @@ class Pool:
 
     def __init__(self, limits: Limits) -> None:
         self.limits, self.pieces = limits, []
-        self.sizes = np.zeros((0, 3), np.int64)
+        self.sizes = np.zeros((0, 3))
         self.scale = 1 / np.array([limits.tokens, limits.segments, limits.loss_tokens], float) ** 2
 
     def add(self, pieces: list[Piece]) -> None:
         self.pieces += pieces
         sizes = [(p[2], 1, loss_tokens(p)) for p in pieces]
-        self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64).reshape(-1, 3)])
+        self.sizes = np.concatenate([self.sizes, np.array(sizes, float).reshape(-1, 3)])
 
     def take(self, at: int) -> Piece:
         """Remove a piece; the last one moves to its place."""
