@@ -1,8 +1,10 @@
 """Passages that repeat across documents, to the byte.
 
 A passage is found where it has an anchor: of the short grams inside each 50-byte
-window, the one with the smallest hash.  Equal windows have equal anchors, so windows
-are compared only under anchors that several documents hold.  There, the strings
+window, the one with the smallest hash.  Equal windows have equal anchors, and as a
+window reaches at least 17 bytes beyond its anchor on one side, they also agree in the
+anchor's surroundings there.  So windows are compared only under anchors that several
+documents hold with equal surroundings.  There, the strings
 around an anchor are sorted column by column from the right: each round puts one more
 symbol in front of every string, merges the order by that symbol and updates the
 common prefixes between neighbours, as a collection's Burrows-Wheeler transform is
@@ -31,6 +33,7 @@ WINDOW = 50
 GRAM = 16
 BEFORE = WINDOW - GRAM  # an anchor lies at most so far behind the start of its window
 WIDTH = BEFORE + WINDOW
+REACH = BEFORE // 2  # each window holds so many bytes before or after its anchor
 SEGMENT = 1 << 18
 NO_ID = (1 << 63) - 1  # a missing id is larger than all others
 _PLACE = np.uint64((1 << 24) - 1)
@@ -38,7 +41,9 @@ _PLACE = np.uint64((1 << 24) - 1)
 
 def anchors(parts: list[tuple[int, int, bytes]]) -> dict[str, np.ndarray]:
     """Anchors of the segments (document, offset, bytes), each with the window starts
-    it serves (``low`` to ``high``) and a hash of the bytes under those windows."""
+    it serves (``low`` to ``high``), a hash of the bytes under those windows, and hashes of
+    the anchor with the bytes before (``left``) and after it (``right``).  Where no window
+    holds all bytes of one side, the other side's hash stands for both."""
     data = np.frombuffer(b"".join(p[2] for p in parts), np.uint8)
     sizes = np.array([len(p[2]) for p in parts])
     begins = np.cumsum(sizes) - sizes
@@ -62,8 +67,15 @@ def anchors(parts: list[tuple[int, int, bytes]]) -> dict[str, np.ndarray]:
     at = (least[new] & _PLACE).astype(np.int64)
     part = np.searchsorted(begins, low, side="right") - 1
     shift = np.array([p[1] for p in parts]) - begins
-    return {"hash": grams[at], "doc": np.array([p[0] for p in parts])[part], "at": at + shift[part],
+    wide = GRAM + REACH
+    begin, end = np.maximum(at - REACH, 0), np.minimum(at + wide, len(data))
+    left = mix((prefix[at + GRAM] - prefix[begin]) * down[begin])
+    right = ~mix((prefix[end] - prefix[at]) * down[at])
+    on_left, on_right = at - low >= REACH, high + WINDOW - at >= wide
+    # Anchors have small hashes; mixed again, they spread over all buckets.
+    return {"hash": mix(grams[at]), "doc": np.array([p[0] for p in parts])[part], "at": at + shift[part],
             "low": low + shift[part], "high": high + shift[part],
+            "left": np.where(on_left, left, right), "right": np.where(on_right, right, left),
             "content": mix((prefix[high + WINDOW] - prefix[low]) * down[low])}
 
 
@@ -79,9 +91,25 @@ def block_anchors(texts: list[bytes]) -> dict[str, np.ndarray]:
                 parts, size = [], 0
     if parts:
         found.append(anchors(parts))
-    names = ("hash", "doc", "at", "low", "high", "content")
-    return {k: np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.uint64 if k in ("hash", "content") else np.int64)
-            for k in names}
+    hashes, numbers = ("hash", "content", "left", "right"), ("doc", "at", "low", "high")
+    return {k: np.concatenate([f[k] for f in found]) if found else np.zeros(0, np.uint64 if k in hashes else np.int64)
+            for k in hashes + numbers}
+
+
+def short(hashes: np.ndarray) -> np.ndarray:
+    """The half of each hash that doesn't choose its bucket: enough to tell which strings may go on."""
+    return hashes.astype(np.uint32)
+
+
+def held_twice(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For distinct strings: whether another one has an equal hash on the same side."""
+    keys, string = np.concatenate([left, right]), np.tile(np.arange(len(left)), 2)
+    order = np.lexsort((string, keys))
+    keys, string = keys[order], string[order]
+    same = (keys[1:] == keys[:-1]) & (string[1:] != string[:-1])
+    out = np.zeros(len(left), bool)
+    out[string[:-1][same]] = out[string[1:][same]] = True
+    return out
 
 
 def block_rows(table: pa.Table, copies: pa.Table | None = None) -> tuple[np.ndarray, list[bytes], np.ndarray]:
@@ -124,7 +152,7 @@ RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 s
 
 def shared_hashes(table: pa.Table) -> pa.Table:
     """For each block, the hashes of this bucket that another block holds too."""
-    lists = [np.frombuffer(h, np.uint64) for h in table["hashes"].to_pylist()]
+    lists = [np.frombuffer(h, np.uint32) for h in table["hashes"].to_pylist()]
     hashes = np.concatenate(lists)
     block = np.repeat(np.array(table["block"].to_pylist()), [len(x) for x in lists])
     order = np.argsort(hashes, kind="stable")
@@ -142,7 +170,7 @@ def block_entries(docs: pa.Table, shared: pa.Table, block: int, buckets: int) ->
     whole = [(k, 0, len(texts[k]) - WINDOW + 1) for k in np.flatnonzero(copied).tolist() if len(texts[k]) >= WINDOW]
     whole = np.array(whole, np.int64).reshape(-1, 3)
     found = block_anchors(without_copies(texts, copied))
-    elsewhere = np.sort(unpacked(shared, "hashes", np.uint64))
+    elsewhere = np.sort(unpacked(shared, "hashes", np.uint32))
     order = np.lexsort((ids[found["doc"]], found["content"], found["low"] - found["at"], found["hash"]))
     found = {k: v[order] for k, v in found.items()}
     if not len(order):
@@ -159,13 +187,13 @@ def block_entries(docs: pa.Table, shared: pa.Table, block: int, buckets: int) ->
     marks = np.stack([found["doc"], found["low"], found["high"] + 1], axis=1)[later]
     marks = np.concatenate([whole, marks.astype(np.int64)])
 
-    # A string goes on if its anchor is in another block or has other strings here.
+    # A string goes on if another block, or another string here, has its anchor with equal surroundings.
     heads = np.flatnonzero(first)
-    hashes = found["hash"][heads]
-    same = hashes[1:] == hashes[:-1]
-    goes = np.append(same, False) | np.insert(same, 0, False)
+    left, right = found["left"][heads], found["right"][heads]
+    goes = held_twice(left, right)
     if len(elsewhere):
-        goes |= elsewhere[np.minimum(np.searchsorted(elsewhere, hashes), len(elsewhere) - 1)] == hashes
+        for keys in map(short, (left, right)):
+            goes |= elsewhere[np.minimum(np.searchsorted(elsewhere, keys), len(elsewhere) - 1)] == keys
     places = np.flatnonzero(goes[string] & ~later)
     chosen = np.flatnonzero(goes)
     counts = np.bincount(string[places], minlength=len(heads))[chosen].astype(np.int32)
@@ -182,7 +210,7 @@ def block_entries(docs: pa.Table, shared: pa.Table, block: int, buckets: int) ->
         rows.append({"bucket": bucket, "block": block, "hashes": found["hash"][heads[part]].tobytes(),
                      "ids": owner[heads[part]].tobytes(),
                      "spans": np.stack([BEFORE - before, BEFORE - before + after], 1)[heads[part]].astype(np.int8).tobytes(),
-                     "strings": strings.tobytes(), "counts": counts[part].tobytes(),
+                     "strings": pa.compress(strings.tobytes(), "zstd", asbytes=True), "counts": counts[part].tobytes(),
                      "places": np.stack([found["doc"], found["at"]], axis=1)[held].astype(np.int64).tobytes()})
     return packed_table(rows, ENTRIES)
 
@@ -228,7 +256,9 @@ def bucket_marks(table: pa.Table) -> pa.Table:
     if rows:
         join = lambda name, kind: np.concatenate([np.frombuffer(r[name], kind) for r in rows])
         hashes, ids, counts = join("hashes", np.uint64), join("ids", np.int64), join("counts", np.int32)
-        spans, strings = join("spans", np.int8).reshape(-1, 2).astype(np.int64), join("strings", np.uint8).reshape(-1, WIDTH)
+        spans = join("spans", np.int8).reshape(-1, 2).astype(np.int64)
+        strings = np.concatenate([np.frombuffer(pa.decompress(r["strings"], len(r["hashes"]) // 8 * WIDTH, "zstd"), np.uint8)
+                                  for r in rows]).reshape(-1, WIDTH)
         places = join("places", np.int64).reshape(-1, 2)
         block = np.repeat([r["block"] for r in rows], [len(r["hashes"]) // 8 for r in rows])
         del rows, table
@@ -304,8 +334,9 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def hashes(key: tuple, docs: pa.Table, copies: pa.Table) -> pa.Table:
         _, texts, copied = block_rows(docs, copies)
-        found = np.unique(block_anchors(without_copies(texts, copied))["hash"])
-        return packed_table([{"bucket": b, "block": key[0].as_py(), "hashes": found[part].tobytes()}
+        found = block_anchors(without_copies(texts, copied))
+        found = np.unique(np.concatenate([found["left"], found["right"]]))
+        return packed_table([{"bucket": b, "block": key[0].as_py(), "hashes": np.unique(short(found[part])).tobytes()}
                              for b, part in by_bucket(found, buckets)], HASHES)
 
     def entries(key: tuple, docs: pa.Table, shared: pa.Table) -> pa.Table:

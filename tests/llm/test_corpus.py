@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -85,6 +86,21 @@ def test_repeats_match_brute_force(documents, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_only_strings_that_may_share_a_window_are_compared():
+    rng = np.random.default_rng(5)
+    phrase, passage = rng.bytes(30), rng.bytes(50)
+
+    def entries(common):
+        texts = [rng.bytes(60) + common + rng.bytes(60) for _ in range(40)]
+        docs = pa.table({"doc_id": range(40), "text": texts, "digest": range(40)})
+        known = pa.table({"copy_id": pa.array([], pa.int64()), "copy_digest": pa.array([], pa.int64()), "hashes": pa.array([], pa.binary())})
+        table = repeats.block_entries(docs, known, 0, 4)
+        return sum(len(ids) // 8 for ids in table["ids"].to_pylist() if ids)
+
+    assert entries(phrase) == 0  # too short for a window, though it holds whole anchors
+    assert entries(passage) >= 40
+
+
 def test_near_duplicates_match_brute_force(spark, nothing):
     base = prose(7, 150).split()
     texts = [base, base[:-2], base[2:], [*base[:70], "new", *base[71:]], base[:60], prose(8, 150).split(), ["a"], [], ["a"]]
