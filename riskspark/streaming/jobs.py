@@ -31,12 +31,15 @@ from riskspark.sources.tables import read_table, table_path
 BANDS = ("low", "medium", "high")
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """A file stream over one table: its folder, or its single file picked
-    out of the data folder with a glob filter."""
+    out of the data folder with a glob filter.
+
+    Each micro-batch costs planning and one task per state partition, so its
+    size is set in bytes: many small files share one."""
     schema = read_table(spark, data_dir, name).schema
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
     local = path.replace("file:", "")
     if "://" not in path and os.path.isfile(local):
         return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(local))

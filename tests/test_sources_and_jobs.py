@@ -131,6 +131,25 @@ def test_request_stream_equals_batch_and_survives_restart(spark, sf_small):
     assert again == first
 
 
+@pytest.mark.parametrize("query, table", [
+    (stream_jobs.prediction_log_stream_counts, "prediction_log"),
+])
+def test_small_files_share_a_micro_batch(spark, sf_small, tmp_path, query, table):
+    data = tmp_path / "data"
+    data.mkdir()
+    for name in os.listdir(sf_small):
+        if name != f"{table}.parquet":
+            (data / name).symlink_to(os.path.join(sf_small, name))
+    spark.read.parquet(f"{sf_small}/{table}.parquet").repartition(4).write.parquet(f"{data}/{table}.parquet")
+
+    def rounded(found):
+        return sorted(str([round(v, 9) if isinstance(v, float) else v for v in row]) for row in found.collect())
+
+    assert rounded(query(spark, str(data), f"{tmp_path}/run")) == rounded(query(spark, sf_small))
+    stages = list(tmp_path.glob("run/checkpoints/*/commits"))
+    assert stages and all(len(list(stage.glob("[0-9]*"))) == 1 for stage in stages)
+
+
 def test_log_stream_equals_batch(spark, sf_small):
     streamed = sorted(tuple(r) for r in stream_jobs.prediction_log_stream_counts(spark, sf_small).collect())
     log = spark.read.parquet(os.path.join(sf_small, "prediction_log.parquet"))
