@@ -134,6 +134,7 @@ def test_request_stream_equals_batch_and_survives_restart(spark, sf_small):
 @pytest.mark.parametrize("query, table", [
     (stream_jobs.prediction_log_stream_counts, "prediction_log"),
     (stream_jobs.network_stream_scoring, "cohort"),
+    (stream_jobs.request_stream_scoring, "score_requests"),
 ])
 def test_small_files_share_a_micro_batch(spark, sf_small, tmp_path, query, table):
     data = tmp_path / "data"
