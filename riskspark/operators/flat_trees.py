@@ -32,21 +32,48 @@ class FlatTrees:
     value: np.ndarray
     is_forest: bool
 
-    def probabilities(self, inputs: np.ndarray) -> np.ndarray:
+    def values(self, rows: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        """The leaf value of every row in each tree with one of these roots."""
+        trees = len(roots)
+        node = np.tile(roots, len(rows))
+        walking = np.flatnonzero(self.feature[node] >= 0)
+        while len(walking):
+            at = node[walking]
+            right = ~(rows[walking // trees, self.feature[at]] <= self.threshold[at])
+            node[walking] = self.children[at, right.astype(int)]
+            walking = walking[self.feature[node[walking]] >= 0]
+        return self.value[node].reshape(len(rows), trees)
+
+    def combined(self, values: np.ndarray) -> np.ndarray:
         """Mean leaf value of a forest, sigmoid of the sum otherwise."""
-        trees, out = len(self.roots), np.empty(len(inputs))
-        together = max(1, TOGETHER // trees)
+        total = values.sum(axis=1)
+        return total / len(self.roots) if self.is_forest else 1 / (1 + np.exp(-total))
+
+    def probabilities(self, inputs: np.ndarray) -> np.ndarray:
+        return self.with_changes(inputs, [])[0]
+
+    def with_changes(self, inputs: np.ndarray, changes: list[dict[int, float]]) -> tuple[np.ndarray, np.ndarray]:
+        """Probabilities of all rows, and those after each change of input columns to fixed values.
+
+        Only trees that split on a changed column are walked again.
+        """
+        full, changed = np.empty(len(inputs)), np.empty((len(inputs), len(changes)))
+        tree = np.searchsorted(self.roots, np.arange(len(self.feature)), side="right") - 1
+        concerned = [np.unique(tree[np.isin(self.feature, list(change))]) for change in changes]
+        together = max(1, TOGETHER // len(self.roots))
         for start in range(0, len(inputs), together):
-            rows = inputs[start:start + together]
-            node = np.tile(self.roots, len(rows))
-            walking = np.flatnonzero(self.feature[node] >= 0)
-            while len(walking):
-                at = node[walking]
-                right = ~(rows[walking // trees, self.feature[at]] <= self.threshold[at])
-                node[walking] = self.children[at, right.astype(int)]
-                walking = walking[self.feature[node[walking]] >= 0]
-            out[start:start + together] = self.value[node].reshape(len(rows), trees).sum(axis=1)
-        return out / trees if self.is_forest else 1 / (1 + np.exp(-out))
+            rows, here = inputs[start:start + together], slice(start, start + together)
+            values = self.values(rows, self.roots)
+            full[here] = self.combined(values)
+            for k, (change, trees) in enumerate(zip(changes, concerned)):
+                if not len(trees):
+                    changed[here, k] = full[here]
+                    continue
+                other, again = rows.copy(), values.copy()
+                other[:, list(change)] = list(change.values())
+                again[:, trees] = self.values(other, self.roots[trees])
+                changed[here, k] = self.combined(again)
+        return full, changed
 
 
 def load_flat_trees(model_trees: DataFrame, names: list[str]) -> dict[str, FlatTrees]:

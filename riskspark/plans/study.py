@@ -219,37 +219,47 @@ def measurement_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     trees = ft.load_flat_trees(read_table(spark, data_dir, "model_trees"), names)
     ship_package(spark)
 
-    def models(x: np.ndarray) -> dict[str, np.ndarray]:
-        return {"logistic": 1 / (1 + np.exp(-(x @ weights + intercept))), **{k: t.probabilities(x) for k, t in trees.items()},
-                "deep_mlp": sn.probabilities(layers, x @ layers[0].weights + layers[0].bias)}
+    def logistic(x: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-(x @ weights + intercept)))
+
+    def network(x: np.ndarray) -> np.ndarray:
+        return sn.probabilities(layers, x @ layers[0].weights + layers[0].bias)
+
+    def changed(x: np.ndarray, values: dict[int, float]) -> np.ndarray:
+        x = x.copy()
+        x[:, list(values)] = list(values.values())
+        return x
 
     def score(batches):
         for rows in batches:
-            x = rows[names].to_numpy(float)
-            full = models(x)
-            for column, values in without.items():
-                changed = x.copy()
-                changed[:, list(values)] = list(values.values())
-                for key, p in models(changed).items():
-                    yield pd.DataFrame({"model_key": key, "source_column": column, "y": rows["poor_outcome"], "full": full[key], "reduced": p})
+            x, changes = rows[names].to_numpy(float), list(without.values())
+            found = {key: t.with_changes(x, changes) for key, t in trees.items()}
+            others = [changed(x, values) for values in changes]
+            for key, model in (("logistic", logistic), ("deep_mlp", network)):
+                found[key] = model(x), np.stack([model(other) for other in others], axis=1)
+            for key, (full, reduced) in found.items():
+                yield pd.DataFrame({"model_key": key, "y": rows["poor_outcome"], "full": full, "reduced": list(reduced)})
 
     known = distinct_encounters(spark, data_dir).where("poor_outcome is not null")
     scored = add_features(known, specs, keep=[F.col("poor_outcome").cast("int")]).mapInPandas(
-        score, "model_key string, source_column string, y int, full double, reduced double")
-    by = ["model_key", "source_column"]
+        score, "model_key string, y int, full double, reduced array<double>")
     folder = run_folder(spark, "measurement_impact")
     scored.write.parquet(f"{folder}/scored")
     stored = spark.read.parquet(f"{folder}/scored")
-    sides = stored.select(*by, F.col("y").alias(ev.Y), F.inline(F.array(*[
-        F.struct(F.lit(c).alias("side"), F.round(c, 9).alias(ev.P)) for c in ("full", "reduced")])))
-    areas = ev.roc_auc(sides, [*by, "side"]).groupBy(*by).agg(
-        *[F.max(F.when(F.col("side") == c, F.col("auc"))).alias(f"{c}_auc") for c in ("full", "reduced")])
-    changes = stored.groupBy(*by).agg(F.avg(F.abs(F.col("reduced") - F.col("full"))).alias("mean_abs_change"))
-    place = F.array_position(F.array(*map(F.lit, sources)), F.col("source_column"))
+    # the complete rows count once for a model, as column -1
+    cases = stored.select("model_key", F.col("y").alias(ev.Y), F.posexplode(F.concat(F.array("full"), "reduced")).alias("at", "p")).select(
+        "model_key", (F.col("at") - 1).alias("at"), ev.Y, F.round("p", 9).alias(ev.P))
+    areas = ev.roc_auc(cases, ["model_key", "at"]).select("model_key", "at", "auc")
+    change = F.array(*[F.avg(F.abs(F.col("reduced")[k] - F.col("full"))) for k in range(len(sources))])
+    changes = stored.groupBy("model_key").agg(change.alias("changes")).select(
+        "model_key", F.posexplode("changes").alias("at", "mean_abs_change"))
+    full = F.max(F.when(F.col("at") < 0, F.col("auc"))).over(Window.partitionBy("model_key"))
+    areas = areas.withColumn("full_auc", full).withColumnRenamed("auc", "reduced_auc").join(changes, ["model_key", "at"]).withColumn(
+        "source_column", F.array(*map(F.lit, sources))[F.col("at")])
     drop = F.col("full_auc") - F.col("reduced_auc")
-    return areas.join(changes, by).select(
-        *by, "full_auc", "reduced_auc", drop.alias("auc_drop"), "mean_abs_change",
-        F.row_number().over(Window.partitionBy("model_key").orderBy(drop.desc(), place)).cast("int").alias("impact_rank"))
+    return areas.select(
+        "model_key", "source_column", "full_auc", "reduced_auc", drop.alias("auc_drop"), "mean_abs_change",
+        F.row_number().over(Window.partitionBy("model_key").orderBy(drop.desc(), "at")).cast("int").alias("impact_rank"))
 
 
 READMISSION_SURVIVAL_SQL = """

@@ -225,3 +225,23 @@ def test_treeshap_equals_brute_force_shapley():
             assert phi[row, i] == pytest.approx(exact, abs=1e-12)
         assert base + phi[row].sum() == pytest.approx(model(X[row], set(range(m))))
         assert out[row] == pytest.approx(model(X[row], set(range(m))))
+
+
+def test_only_trees_that_use_a_changed_column_are_walked_again(monkeypatch):
+    from riskspark.operators.flat_trees import FlatTrees
+
+    # two trees with one split each, on columns 0 and 1, and one that is a leaf
+    trees = FlatTrees(np.array([0, 3, 6]), np.array([0, -1, -1, 1, -1, -1, -1]), np.array([0.5, 0, 0, 0.2, 0, 0, 0]),
+                      np.array([[1, 2], [0, 0], [0, 0], [4, 5], [0, 0], [0, 0], [0, 0]]), np.array([0, 0.1, 0.9, 0, 0.3, 0.8, 0.5]), True)
+    rows = np.random.default_rng(3).random((50, 3))
+    changes = [{0: 0.9}, {1: 0.1}, {2: 0.4}, {0: 0.1, 1: 0.9}]
+    expected = []
+    for change in changes:
+        other = rows.copy()
+        other[:, list(change)] = list(change.values())
+        expected.append(trees.probabilities(other))
+    walked, values = [], FlatTrees.values
+    monkeypatch.setattr(FlatTrees, "values", lambda self, x, roots: walked.append(len(roots)) or values(self, x, roots))
+    full, changed = trees.with_changes(rows, changes)
+    assert walked == [3, 1, 1, 2]
+    assert (full == trees.probabilities(rows)).all() and (changed.T == np.array(expected)).all()
