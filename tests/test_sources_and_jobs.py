@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskspark.operators import network as nn
 from riskspark.plans import requests as rq_jobs
 from riskspark.plans import store as store_jobs
 from riskspark.plans import training as training_jobs
@@ -213,7 +214,6 @@ def test_logistic_training_matches_newton_solution(spark, sf_small):
 
 
 def test_network_gradients_and_size():
-    from riskspark.operators import network as nn
     assert nn.parameter_count(26, nn.NetworkConfig()) == 14273
     cfg = nn.NetworkConfig(hidden=(5, 4), dropout=0.0, activation="gelu")
     state = nn.init_state(3, cfg)
@@ -234,6 +234,28 @@ def test_network_gradients_and_size():
             assert (loss(up) - loss(down)) / 2e-6 == pytest.approx(grads[key][idx], abs=1e-7)
 
 
+def test_training_steps_follow_adam_with_clipping_and_decay():
+    cfg = nn.NetworkConfig(hidden=(5, 4), dropout=0.0, batch_size=64)
+    rng = np.random.default_rng(2)
+    X, y = rng.normal(size=(64, 3)), rng.integers(0, 2, 64).astype(float)
+    state = nn.init_state(3, cfg)
+    expected, found = {k: v.copy() for k, v in state.items()}, state
+    for t in (1, 2, 3):
+        order = np.random.default_rng(t).permutation(64)
+        logit, cache = nn.forward(expected, X[order], cfg, True)
+        grads = nn.backward(expected, cache, logit, y[order], cfg)
+        scale = min(1, 1 / (np.sqrt(sum((g ** 2).sum() for g in grads.values())) + 1e-6))
+        for k, g in grads.items():
+            g = g * scale + 1e-5 * expected[k]
+            expected[f"m_{k}"] = 0.9 * expected[f"m_{k}"] + 0.1 * g
+            expected[f"v_{k}"] = 0.999 * expected[f"v_{k}"] + 0.001 * g * g
+            expected[k] = expected[k] - 1e-3 * expected[f"m_{k}"] / (1 - 0.9 ** t) / (np.sqrt(expected[f"v_{k}"] / (1 - 0.999 ** t)) + 1e-8)
+        found, loss, used = nn.train_shard(found, X, y, cfg, t)
+        assert used == 64 and np.isclose(loss, nn.bce_with_logits(logit, y[order]).sum())
+        assert all(np.allclose(found[k], expected[k], atol=1e-10) for k in grads)
+
+
+
 def test_encounters_without_prediction_match_brute_force(spark, odd_dir):
     folder = run_folder(spark, "test-attach")
     store_jobs.attach_cohort_labels(spark, odd_dir, out_dir=folder).count()
