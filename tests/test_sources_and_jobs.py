@@ -255,6 +255,17 @@ def test_training_steps_follow_adam_with_clipping_and_decay():
         assert all(np.allclose(found[k], expected[k], atol=1e-10) for k in grads)
 
 
+def test_validation_rows_are_evaluated_some_at_a_time(monkeypatch):
+    cfg, rng, seen = nn.NetworkConfig(), np.random.default_rng(4), []
+    X, y = rng.normal(size=(5000, 6)), rng.integers(0, 2, 5000).astype(float)
+    state = nn.init_state(6, cfg)
+    logit, _ = nn.forward(state, X, cfg, train=False)
+    monkeypatch.setattr(nn, "forward", lambda s, rows, *a, f=nn.forward, **k: seen.append(len(rows)) or f(s, rows, *a, **k))
+    loss, positive, negative = nn._evaluate_rows(state, X, y, cfg)
+    assert max(seen) <= 2048 and sum(seen) == 5000
+    assert np.isclose(loss, nn.bce_with_logits(logit, y).sum()) and positive.sum() == y.sum() and negative.sum() == 5000 - y.sum()
+
+
 
 def test_encounters_without_prediction_match_brute_force(spark, odd_dir):
     folder = run_folder(spark, "test-attach")
