@@ -64,3 +64,9 @@ def test_a_saved_forest_gives_the_same_probabilities(spark, rows, tmp_path):
     packed = training.pack_for_forest(spark, rows, str(tmp_path), f"{tmp_path}/again")
     again = training.forest_predictions(spark, packed, str(tmp_path))
     assert stored.count() == 6000 and stored.exceptAll(again).isEmpty()
+
+
+def test_importance_averages_the_shares_of_each_tree(spark):
+    parts = spark.createDataFrame([(0, [3.0, 0.0, 0.0]), (0, [0.0, 1.0, 0.0]), (1, [10.0, 30.0, 0.0]), (2, [0.0, 0.0, 0.0])],
+                                  "tree int, decrease array<double>")
+    assert forest.importance(parts, ["a", "b", "c"]) == [(1, "a", 0.5), (2, "b", 0.5), (3, "c", 0.0)]
