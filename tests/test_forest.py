@@ -66,6 +66,25 @@ def test_a_saved_forest_gives_the_same_probabilities(spark, rows, tmp_path):
     assert stored.count() == 6000 and stored.exceptAll(again).isEmpty()
 
 
+def test_the_best_split_of_each_node_is_that_of_trying_every_one():
+    rng = np.random.default_rng(3)
+    codes, labels, draws = rng.integers(0, 32, (400, 6)).astype(np.uint8), rng.integers(0, 2, 400), rng.poisson(1, 400) + 1
+    node, candidates, weights = np.sort(rng.integers(0, 9, 400)), rng.random((9, 6)).argsort(axis=1)[:, :3], np.array([0.6, 3.0])
+    which, code, gain = forest.best_splits(forest.histograms(codes, labels, draws, node, candidates), weights, 2)
+
+    def impurity(rows):
+        a, b = (weights[c] * draws[rows & (labels == c)].sum() for c in (0, 1))
+        return 2 * a * b / (a + b)
+
+    def decrease(n, j, cut):
+        left, right = ((node == n) & side for side in (codes[:, j] <= cut, codes[:, j] > cut))
+        return impurity(node == n) - impurity(left) - impurity(right) if min(draws[left].sum(), draws[right].sum()) >= 2 else 0
+
+    for n in range(9):
+        assert gain[n] == pytest.approx(max(decrease(n, j, cut) for j in candidates[n] for cut in range(31)))
+        assert gain[n] == pytest.approx(decrease(n, candidates[n, which[n]], code[n]))
+
+
 def test_importance_averages_the_shares_of_each_tree(spark):
     parts = spark.createDataFrame([(0, [3.0, 0.0, 0.0]), (0, [0.0, 1.0, 0.0]), (1, [10.0, 30.0, 0.0]), (2, [0.0, 0.0, 0.0])],
                                   "tree int, decrease array<double>")
