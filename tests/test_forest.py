@@ -45,6 +45,19 @@ def test_every_row_lies_in_one_part_of_each_tree(spark, rows, tmp_path, part_row
     assert areas["auc"] > 0.95
 
 
+def test_a_row_walks_each_tree_once_however_many_parts_it_grew_in(spark, rows, tmp_path):
+    _, parts = fitted(rows, str(tmp_path), 300, trees=3)
+    codes = np.random.default_rng(2).integers(0, 32, (2000, 4)).astype(np.uint8)
+
+    def value(row):
+        return forest.leaf_values(codes, *(np.array(row[name]) for name in forest.NODE_ARRAYS))
+
+    whole = forest.whole_trees(parts).collect()
+    assert len(whole) == 3 < parts.count()
+    for tree in whole:
+        assert (value(tree) == sum(value(part) for part in parts.where(F.col("tree") == tree["tree"]).collect())).all()
+
+
 def test_leaves_hold_at_least_two_drawn_rows():
     rng = np.random.default_rng(1)
     codes, labels = rng.integers(0, 32, (3000, 5)).astype(np.uint8), rng.integers(0, 2, 3000)
