@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskspark.operators import evaluation as ev
 from riskspark.operators import forest
-from riskspark.plans import training
+from riskspark.plans import preprocessing, training
 
 NAMES = ["a", "b", "c", "d"]
 
@@ -102,3 +102,9 @@ def test_importance_averages_the_shares_of_each_tree(spark):
     parts = spark.createDataFrame([(0, [3.0, 0.0, 0.0]), (0, [0.0, 1.0, 0.0]), (1, [10.0, 30.0, 0.0]), (2, [0.0, 0.0, 0.0])],
                                   "tree int, decrease array<double>")
     assert forest.importance(parts, ["a", "b", "c"]) == [(1, "a", 0.5), (2, "b", 0.5), (3, "c", 0.0)]
+
+
+def test_training_steps_read_the_stored_encounters(spark, sf_small, tmp_path):
+    split, specs = preprocessing.fit(spark, sf_small, str(tmp_path))
+    files = split.inputFiles()
+    assert len(specs) == 26 and files and all(str(tmp_path) in file for file in files)
