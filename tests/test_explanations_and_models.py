@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -230,3 +231,18 @@ def test_all_models_are_compared_on_the_same_rows(spark, sf_small, tmp_path, mon
         assert order.rank_within_split.tolist() == [1, 2, 3, 4]
     best = spark.read.parquet(f"{tmp_path}/run/best_model").collect()
     assert [(r.split, r.rank_within_split) for r in best] == [("validation", 1)]
+
+
+def test_models_train_side_by_side(spark, sf_small, tmp_path, monkeypatch):
+    together = threading.Barrier(len(comparison.MODELS))
+
+    def fit(_, feats, names, folder):
+        together.wait(timeout=60)  # fails unless all models wait here at once
+        return feats.select(F.lit(folder.split("/")[-1]).alias("model_key"), "split", F.col("encounter_id").alias("row_id"),
+                            F.col("poor_outcome").alias("true_label"), F.lit(0.5).alias("predicted_probability"),
+                            F.lit(1).alias("predicted_label"))
+
+    for key in comparison.MODELS:
+        monkeypatch.setitem(comparison.MODELS, key, fit)
+    found = comparison.trained_model_comparison_job(spark, sf_small, str(tmp_path / "run"))
+    assert {(r.model_key, r.split) for r in found.collect()} == {(k, s) for k in comparison.MODELS for s in ("train", "validation", "test")}
